@@ -219,3 +219,50 @@ def line_verdicts_by_file_report(spark: SparkSession, data_dir: str) -> DataFram
 
 def duplicate_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lns.duplicate_lines(report_lines(spark, data_dir))
+
+
+# -- whole jobs ------------------------------------------------------------------
+
+
+def three_report_job_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-report job over report_lines into a fresh output folder."""
+    from roadwatch.plans import jobs
+
+    return jobs.three_report_job(
+        spark, report_lines(spark, data_dir), new_work_folder(spark, "three-report-job")
+    )
+
+
+def three_report_job_strict_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-or-nothing job over report_lines; raises on the first invalid line."""
+    from roadwatch.plans import jobs
+
+    return jobs.three_report_job_strict(
+        spark, report_lines(spark, data_dir), new_work_folder(spark, "strict-job") + "/"
+    )
+
+
+def alerts_csv_roundtrip_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadwatch.plans import jobs
+
+    return jobs.alerts_csv_roundtrip(
+        spark, car_reports(spark, data_dir), new_work_folder(spark, "alerts")
+    )
+
+
+def fines_ledger_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One run of the fines ledger upsert into a new, empty ledger."""
+    from roadwatch.plans import jobs
+
+    return jobs.fines_ledger_merge(
+        spark, car_reports(spark, data_dir), new_work_folder(spark, "fines-ledger")
+    )
+
+
+def ingest_report_files_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every raw file into a new, empty reports table and return the table."""
+    from roadwatch.plans import jobs
+
+    table = new_work_folder(spark, "loaded-lines")
+    jobs.load_report_files(spark, report_lines(spark, data_dir), table)
+    return jobs.ingested_reports(spark, table)

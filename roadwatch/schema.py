@@ -72,3 +72,15 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("value", _INT, True),
     ]
 )
+
+# Rows of the loaded-lines table kept by idempotent file ingest: the verdict of
+# every line, the raw text of invalid ones, the fields of valid ones.
+LOADED_LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("line_no", _INT, True),
+        T.StructField("verdict", T.StringType(), True),
+        T.StructField("line", T.StringType(), True),
+    ]
+    + [T.StructField(name, _INT, True) for name in REPORT_FIELDS]
+    + [T.StructField("file_name", T.StringType(), True)]
+)
