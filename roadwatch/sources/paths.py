@@ -26,3 +26,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) so a file stream can watch it before files arrive."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
