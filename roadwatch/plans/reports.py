@@ -266,3 +266,10 @@ def ingest_report_files_run(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_work_folder(spark, "loaded-lines")
     jobs.load_report_files(spark, report_lines(spark, data_dir), table)
     return jobs.ingested_reports(spark, table)
+
+
+def stream_late_report_drops_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports the streaming detectors refuse as too late, replayed over the history."""
+    from roadwatch.operators import lateness
+
+    return lateness.late_report_drops(car_reports(spark, data_dir))

@@ -76,7 +76,19 @@ def end_of_input_line(step: int = 0) -> str:
     return f"{END_OF_INPUT_TIME + step},{MARKER_VID},0,-1,-1,0,-1,-1"
 
 
+def exact_lateness(spark: SparkSession) -> None:
+    """Judge late rows against the watermark in force when their batch starts.
+
+    By default Spark filters late rows with the previous batch's watermark
+    (so that chained stateful operators agree); the detectors have a single
+    stateful step and use the current one, so a closed window never takes a
+    row.
+    """
+    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+
+
 def _csv_sink(df: DataFrame, out_dir: str, report: str, checkpoint: str, trigger: dict):
+    exact_lateness(df.sparkSession)
     folder = f"{out_dir.rstrip('/')}/{REPORT_OUTPUTS[report][0]}"
     columns = [f.name for f in REPORT_OUTPUTS[report][1].fields]
     return (
@@ -140,6 +152,7 @@ def start_segment_minute_stats(
     reports: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Append each closed segment-minute to a Parquet folder ``out_dir``/segment_minute_stats."""
+    exact_lateness(reports.sparkSession)
     return (
         segment_minute_stats_stream(reports)
         .writeStream.format("parquet")
