@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.functions.time import EVENT_TIME, event_time, to_seconds
-from roadwatch.schema import ACCIDENT_COLUMNS
+from roadwatch.functions.time import EVENT_TIME, event_time
 
 WINDOW_S = 120
 SLIDE_S = 30
@@ -63,6 +62,12 @@ def accidents(
     windows and give identical rows, which are all kept.  On a streaming
     frame the windows close under an event-time watermark of ``delay_s``.
     """
+    if reports.isStreaming:
+        return _streaming_accidents(reports, size_s, slide_s, count, delay_s)
+    return _batch_accidents(reports, size_s, slide_s, count)
+
+
+def _streaming_accidents(reports, size_s, slide_s, count, delay_s) -> DataFrame:
     stats = window_stats(reports, size_s, slide_s, delay_s)
     return stats.where(
         (F.col("reports") == F.lit(count)) & (F.col("min_pos") == F.col("max_pos"))
@@ -77,6 +82,50 @@ def accidents(
     )
 
 
+def window_index(time: str, size_s: int, slide_s: int):
+    """Explode each report into the integer indices k of its windows [k*slide, k*slide+size)."""
+    per_row = -(-size_s // slide_s)
+    return F.explode(
+        F.transform(
+            F.sequence(F.lit(0), F.lit(per_row - 1)),
+            lambda j: F.floor(F.col(time) / slide_s).cast("long") - j,
+        )
+    )
+
+
+def _batch_accidents(reports, size_s, slide_s, count) -> DataFrame:
+    # Window statistics on an integer window index are plain hash aggregates
+    # (fast to sort, combined map-side).  The first report's attributes are
+    # then looked up only for the alert windows: the first report is at
+    # (vid, time1) and, as all four share it, at the window's position.
+    # The alert side is small, so AQE broadcasts it at run time.
+    per_window = (
+        reports.select("vid", "time", "pos", window_index("time", size_s, slide_s).alias("k"))
+        .groupBy("vid", "k")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("time").alias("time1"),
+            F.max("time").alias("time2"),
+            F.min("pos").alias("pos"),
+            F.max("pos").alias("max_pos"),
+        )
+        .where((F.col("n") == F.lit(count)) & (F.col("pos") == F.col("max_pos")))
+        .select("vid", "k", "time1", "time2", "pos")
+    )
+    at_first = reports.select(
+        "vid", F.col("time").alias("time1"), "pos", F.struct("xway", "seg", "dir").alias("a")
+    )
+    return (
+        per_window.join(at_first, ["vid", "time1", "pos"])
+        .groupBy("vid", "k", "time1", "time2", "pos")
+        .agg(F.min("a").alias("a"))
+        .select(
+            "time1", "time2", "vid", F.col("a.xway").alias("xway"), F.col("a.seg").alias("seg"),
+            F.col("a.dir").alias("dir"), "pos",
+        )
+    )
+
+
 def sliding_window_counts(
     reports: DataFrame, size_s: int = WINDOW_S, slide_s: int = SLIDE_S
 ) -> DataFrame:
@@ -86,16 +135,16 @@ def sliding_window_counts(
     position count is a cheap second-level aggregate.
     """
     per_pos = reports.groupBy("vid", "time", "pos").agg(F.count(F.lit(1)).alias("n"))
-    win = F.window(event_time("time"), f"{size_s} seconds", f"{slide_s} seconds").alias("w")
-    return per_pos.groupBy("vid", win).agg(
+    windows = per_pos.select("*", window_index("time", size_s, slide_s).alias("k"))
+    return windows.groupBy("vid", "k").agg(
         F.sum("n").alias("reports"),
         F.count_distinct("pos").alias("positions"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
     ).select(
         "vid",
-        to_seconds(F.col("w.start")).alias("window_start"),
-        to_seconds(F.col("w.end")).alias("window_end"),
+        (F.col("k") * slide_s).cast("int").alias("window_start"),
+        (F.col("k") * slide_s + size_s).cast("int").alias("window_end"),
         "reports",
         "positions",
         "first_time",
