@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every roadwatch job relies on: integer seconds become UTC
+# Settings roadwatch jobs are built for: integer seconds become UTC
 # timestamps, AQE re-plans shuffles at run time and splits skewed joins.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +21,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming state (windows, sessions, dedup flags) lives in RocksDB, off the
+    # JVM heap, so large state does not cost garbage-collection pauses.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -32,3 +32,10 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and parents) so a file stream can watch it before files arrive."""
     fs, hpath = _fs_and_path(spark, path)
     fs.mkdirs(hpath)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created for itself (never one given by a caller)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
