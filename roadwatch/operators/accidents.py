@@ -22,6 +22,14 @@ STOP_REPORTS = 4
 STREAM_DELAY_S = 0
 
 
+def stop_candidates(reports: DataFrame) -> DataFrame:
+    """The columns the accident reporter reads: time, vid, xway, seg, dir, pos, spd.
+
+    Every report is a candidate; speed is carried but not tested.
+    """
+    return reports.select("time", "vid", "xway", "seg", "dir", "pos", "spd")
+
+
 def _windowed(reports: DataFrame, size_s: int, slide_s: int, delay_s: int) -> DataFrame:
     df = reports.withColumn(EVENT_TIME, event_time("time"))
     if df.isStreaming:

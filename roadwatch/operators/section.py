@@ -138,6 +138,13 @@ def _in_section(first_seg: int | Column, last_seg: int | Column) -> Column:
     return (F.col("seg") >= first_seg) & (F.col("seg") <= last_seg)
 
 
+def section_reports(
+    reports: DataFrame, first_seg: int = FIRST_SEG, last_seg: int = LAST_SEG
+) -> DataFrame:
+    """Reports inside the control section (batch frames; streams keep the watermark guard)."""
+    return reports.where(_in_section(first_seg, last_seg))
+
+
 def section_session_stats(
     reports: DataFrame,
     first_seg: int = FIRST_SEG,
