@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 def read_report_text(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of report text files: line_id (unique), file_name, line_no, line."""
-    raw = spark.read.text(path).select(
+    # Lines end at "\n" only: a carriage return stays part of the line (and
+    # makes it invalid), exactly as in the stored raw-line tables.
+    raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_id"),
