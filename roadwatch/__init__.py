@@ -18,4 +18,3 @@ Layout:
 * ``roadwatch.streaming``  -- the streaming detectors and their sinks.
 """
 
-__all__ = ["schema"]

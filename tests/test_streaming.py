@@ -6,7 +6,6 @@ the query processes it before the next file arrives.
 
 from __future__ import annotations
 
-import uuid
 from collections import Counter
 
 from roadwatch.session import new_work_folder
