@@ -107,6 +107,19 @@ def _batch_accidents(reports, size_s, slide_s, count) -> DataFrame:
     # then looked up only for the alert windows: the first report is at
     # (vid, time1) and, as all four share it, at the window's position.
     # The alert side is small, so AQE broadcasts it at run time.
+    #
+    # Only a vehicle with ``count`` reports at one position can raise an
+    # alert, so windows are built for those vehicles alone -- with all of
+    # their reports, as every report counts towards a window.  Moving traffic
+    # never reaches the window expansion.
+    stoppers = (
+        reports.groupBy("vid", "pos")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= F.lit(count))
+        .select("vid")
+        .distinct()
+    )
+    reports = reports.join(stoppers, "vid", "left_semi")
     per_window = (
         reports.select("vid", "time", "pos", window_index("time", size_s, slide_s).alias("k"))
         .groupBy("vid", "k")

@@ -117,6 +117,17 @@ def stopped_vehicle_runs(reports: DataFrame, min_reports: int = STOP_MIN_REPORTS
     """
     attrs = F.min(F.struct("xway", "seg", "dir")).alias("a")
     rows = reports.groupBy("vid", "time", "pos").agg(attrs)
+    # A run of ``min_reports`` needs that many distinct times at one position:
+    # only those vehicles are followed, with all of their positions (any other
+    # position breaks a run).
+    stoppers = (
+        rows.groupBy("vid", "pos")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= F.lit(min_reports))
+        .select("vid")
+        .distinct()
+    )
+    rows = rows.join(stoppers, "vid", "left_semi")
     row = F.struct("pos", F.col("a.xway").alias("xway"), F.col("a.seg").alias("seg"),
                    F.col("a.dir").alias("dir"))
     per_second = rows.groupBy("vid", "time").agg(
