@@ -41,21 +41,21 @@ def accidents_of(spark, batches):
     return Counter(tuple(r)[:2] for r in sinks.read_report_csv(spark, out, "accidents").collect())
 
 
-def k1(*times):
+def stopped(*times):
     return [dict(time=t, vid=10) for t in times]
 
 
 def test_window_closes_at_end_of_input(spark):
-    assert accidents_of(spark, [k1(0, 30), k1(60, 90), [tick(5000)]]) == Counter([(0, 90)])
+    assert accidents_of(spark, [stopped(0, 30), stopped(60, 90), [tick(5000)]]) == Counter([(0, 90)])
 
 
 def test_closed_window_refuses_late_report(spark):
-    got = accidents_of(spark, [k1(0, 30, 60), [tick(125)], [tick(126)], k1(90), [tick(5000)]])
+    got = accidents_of(spark, [stopped(0, 30, 60), [tick(125)], [tick(126)], stopped(90), [tick(5000)]])
     assert got == Counter()
 
 
 def test_open_window_takes_out_of_order_report(spark):
-    got = accidents_of(spark, [k1(0, 30, 60), [tick(110)], [tick(111)], k1(90), [tick(5000)]])
+    got = accidents_of(spark, [stopped(0, 30, 60), [tick(110)], [tick(111)], stopped(90), [tick(5000)]])
     assert got == Counter([(0, 90)])
 
 
@@ -67,20 +67,20 @@ def avg_of(spark, batches):
     return Counter(tuple(r) for r in sinks.read_report_csv(spark, out, "avgspeedfines").collect())
 
 
-V1 = trip(20, 0, 274560, 900, 30)
+EAST_TRIP = trip(20, 0, 274560, 900, 30)
 
 
 def test_session_closes_when_out_of_section_report_moves_time(spark):
-    assert avg_of(spark, [V1, [tick(5000, seg=0)]]) == Counter([(0, 870, 20, 0, 0, 67)])
+    assert avg_of(spark, [EAST_TRIP, [tick(5000, seg=0)]]) == Counter([(0, 870, 20, 0, 0, 67)])
 
 
 def test_late_report_within_lateness_joins_session(spark):
-    got = avg_of(spark, [V1[:15], [tick(450)], [tick(450)], V1[15:], [tick(5000)]])
+    got = avg_of(spark, [EAST_TRIP[:15], [tick(450)], [tick(450)], EAST_TRIP[15:], [tick(5000)]])
     assert got == Counter([(0, 870, 20, 0, 0, 67)])
 
 
 def test_report_after_lateness_is_dropped(spark):
-    got = avg_of(spark, [V1[:29], [tick(1000)], [tick(1001)], V1[29:], [tick(5000)]])
+    got = avg_of(spark, [EAST_TRIP[:29], [tick(1000)], [tick(1001)], EAST_TRIP[29:], [tick(5000)]])
     assert got == Counter([(0, 840, 20, 0, 0, 67)])
 
 
@@ -88,7 +88,7 @@ def test_revised_fine_after_late_report(spark):
     out = new_work_folder(spark, "test-rev")
     ck = new_work_folder(spark, "test-rev-ck")
     run_batches(
-        spark, [V1[:29], [tick(880)], [tick(881)], V1[29:], [tick(5000)]],
+        spark, [EAST_TRIP[:29], [tick(880)], [tick(881)], EAST_TRIP[29:], [tick(5000)]],
         lambda s: revisions.start_revised_fines(s, out, ck, {"processingTime": "0 seconds"}),
     )
     got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/avgspeedrevisions").collect())
