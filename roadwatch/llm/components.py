@@ -1,0 +1,38 @@
+"""Connected components of a graph given as links, as a few Spark joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadwatch.llm.tables import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label every linked id with the smallest id it can reach.
+
+    ``links`` has columns ``a`` and ``b`` (long) in any order, repeats and loops
+    included.  Returns ``id`` and ``component``, one row for each id that has a
+    link to another id; without such links the result is empty.
+
+    Each pass moves every id to its smallest neighbour and keeps only the links
+    between different targets, so the graph shrinks quickly.  The smallest id of
+    a component never moves, hence it is the one that stays.
+    """
+    links = stored(links.select("a", "b").where("a <> b").distinct(), "links")
+    labels = links.select(F.col("a").alias("id"), F.col("b").alias("component")).limit(0)
+    moves = []
+    while not links.isEmpty():
+        both = links.union(links.select("b", "a"))
+        nearest = both.groupBy("a").agg(F.min("b").alias("b"))
+        move = stored(nearest.select(F.col("a").alias("id"), F.least("a", "b").alias("to")), "moves")
+        moves.append(move)
+        left = move.select(F.col("id").alias("a"), F.col("to").alias("to_a"))
+        right = move.select(F.col("id").alias("b"), F.col("to").alias("to_b"))
+        moved = links.join(left, "a").join(right, "b").where("to_a <> to_b")
+        links = stored(moved.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct(), "links")
+    for k, move in enumerate(moves):
+        step = move.select(F.col("id").alias("component"), "to")
+        labels = move.withColumnRenamed("to", "component") if k == 0 else labels.join(
+            step, "component", "left").select("id", F.coalesce("to", "component").alias("component"))
+    return labels
