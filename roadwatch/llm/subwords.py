@@ -85,7 +85,7 @@ def bags(texts: Sequence[str | None], letters_only: bool) -> Bags:
     for text in texts:
         found = [b[whole] for b, whole in subwords([text or ""], letters_only)]
         values, counts = np.unique(np.concatenate([np.zeros(0, np.uint32), *found]), return_counts=True)
-        ids.append(values.astype(np.int64))
+        ids.append(values.astype(np.int32))
         shares.append((counts / (counts.sum() + PADDING)).astype(np.float32))
         sizes.append(len(values))
     return Bags(np.concatenate(ids), np.concatenate(shares), np.concatenate([[0], np.cumsum(sizes)]))
@@ -101,11 +101,12 @@ def train(data: Bags, labels: np.ndarray, texts: np.ndarray, steps: int = 300, b
     """
     random = np.random.default_rng(seed)
     known = np.flatnonzero(np.bincount(data.ids, minlength=BUCKETS) >= least_texts)
-    place = np.full(BUCKETS, -1)
+    place = np.full(BUCKETS, -1, np.int32)
     place[known] = np.arange(len(known))
-    kept = place[data.ids] >= 0
-    ids, shares = place[data.ids[kept]], data.shares[kept]
-    first = np.concatenate([[0], np.cumsum(kept)])[data.first]
+    ids = place[data.ids]
+    kept = ids >= 0
+    ids, shares = ids[kept], data.shares[kept]
+    first = np.concatenate([[0], np.cumsum([kept[a:b].sum() for a, b in zip(data.first[:-1], data.first[1:])])])
     vectors = random.normal(0, 0.1, (len(known), DIMENSIONS))
     softmax, constant = random.normal(0, 1, (DIMENSIONS, 2)), np.zeros(2)
     past_vectors, past_softmax = np.full((len(known), 1), 1e-7), np.full((DIMENSIONS, 2), 1e-4)
@@ -140,8 +141,8 @@ def train(data: Bags, labels: np.ndarray, texts: np.ndarray, steps: int = 300, b
 
 def bag_scores(weights: np.ndarray, data: Bags) -> np.ndarray:
     """The log odds of each text of ``data``."""
-    owner = np.repeat(np.arange(len(data.first) - 1), np.diff(data.first))
-    return np.bincount(owner, weights[data.ids] * data.shares, len(data.first) - 1) + weights[-1]
+    return np.array([weights[data.ids[a:b]] @ data.shares[a:b] for a, b in zip(data.first[:-1], data.first[1:])]
+                    ) + weights[-1]
 
 
 def text_scores(weights: np.ndarray, texts: Sequence[str | None], letters_only: bool) -> np.ndarray:

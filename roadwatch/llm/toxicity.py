@@ -13,7 +13,7 @@ from roadwatch.llm.labelled import held_out, labelled_sample
 from roadwatch.llm.subwords import SubwordModel, bags, chance, fit
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 4000) -> SubwordModel | None:
+def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 2500) -> SubwordModel | None:
     """Learn from at most ``most`` labelled documents of each class, none of them held out.
 
     Returns None unless both classes occur.
@@ -38,7 +38,7 @@ def _scorer(model: SubwordModel | None):
     return run
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, most: int = 4000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, most: int = 2500) -> DataFrame:
     """Score every whole text for toxicity.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or
