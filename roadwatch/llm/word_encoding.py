@@ -12,16 +12,17 @@ import hashlib
 import json
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-MOST_WORDS = 200_000
+MOST_WORDS = 400_000
 
 
 class WordTable(dict):
-    """Maps each distinct word to a pair: its ids, and how its pieces read.
+    """Maps each distinct word to a pair of texts: its ids and its pieces, joined by spaces.
 
     It starts anew after ``MOST_WORDS`` words, which bounds its memory; words that come
     again are then encoded again.
@@ -34,31 +35,45 @@ class WordTable(dict):
         self.tokenizer = Tokenizer.from_str(json.dumps(described))
         if described["decoder"] is not None or described["post_processor"] is not None:
             raise ValueError("this tokenizer changes pieces when it joins them")
+        if self.tokenizer.encode("Ab.").ids != [i for part in ("ab", ".") for i in self.tokenizer.encode(part).ids]:
+            raise ValueError("this tokenizer tells capitals apart or joins letters with signs")
         self.pieces = {i: piece for piece, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
 
-    def __missing__(self, word: str) -> tuple[list[int], str]:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        entry = self[word] = (ids, " ".join([self.pieces[i] for i in ids]))
+    def __missing__(self, word: str) -> tuple[str, str]:
+        body, end = word[:-1], word[-1:]
+        lower = word.lower()
+        if end in {".", ",", "!"} and body.isalpha():  # the tokenizer parts letters from signs
+            entry = tuple(" ".join(both) for both in zip(self[body], self[end]))
+        elif lower != word and word.isalpha() and "Σ" not in word:  # a last sigma has its own small form
+            entry = self[lower]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            entry = (" ".join(map(str, ids)), " ".join([self.pieces[i] for i in ids]))
+        self[word] = entry
         return entry
 
-    def encode(self, text: str) -> tuple[list[int], str]:
-        """The ids of a whole text and the text that they decode to."""
+    def encode(self, text: str) -> tuple[str, str]:
+        """The ids of a whole text, joined by spaces, and the text that they decode to."""
         if len(self) > MOST_WORDS:
             self.clear()
-        found = [self[word] for word in text.split(" ")]
-        return [i for ids, _ in found for i in ids], " ".join([pieces for ids, pieces in found if ids])
+        ids, pieces = zip(*map(self.__getitem__, text.split(" ")))
+        return " ".join(filter(None, ids)), " ".join(filter(None, pieces))
 
 
-def _digest(ids: list[int], decoded: str) -> dict:
-    return {"n_tokens": len(ids), "ids_sha256": hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+def _count(ids: str) -> int:
+    return ids.count(" ") + 1 if ids else 0
+
+
+def _digest(ids: str, decoded: str) -> dict:
+    return {"n_tokens": _count(ids), "ids_sha256": hashlib.sha256(ids.encode()).hexdigest(),
             "decoded_sha256": hashlib.sha256(decoded.encode()).hexdigest()}
 
 
-def _whole(ids: list[int], decoded: str) -> dict:
-    return {"n_tokens": len(ids), "ids": ids, "decoded": decoded}
+def _whole(ids: str, decoded: str) -> dict:
+    return {"n_tokens": _count(ids), "ids": np.array(ids.split(), np.int32), "decoded": decoded}
 
 
-def _encoder(model: bytes, result: Callable[[list[int], str], dict], rows: int = 500):
+def _encoder(model: bytes, result: Callable[[str, str], dict], rows: int = 500):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(model)
         for batch in batches:
