@@ -38,7 +38,7 @@ HASHES = "bucket int, chunk long, once binary, more binary, anchors binary"
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack runs of whole texts into compressed chunks, named by their first row number."""
     for batch in batches:
-        for at, texts in text_slices(batch.column(1)):
+        for at, texts in text_slices(batch.column(1), 2_000_000):
             raw = [x.encode() for x in texts.to_pylist()]
             yield pa.record_batch({
                 "chunk": batch.column(0).slice(at, 1),

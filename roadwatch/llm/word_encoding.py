@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-MOST_WORDS = 400_000
+MOST_WORDS = 250_000
 
 
 class WordTable(dict):
@@ -73,7 +73,7 @@ def _whole(ids: str, decoded: str) -> dict:
     return {"n_tokens": _count(ids), "ids": np.array(ids.split(), np.int32), "decoded": decoded}
 
 
-def _encoder(model: bytes, result: Callable[[str, str], dict], rows: int = 500):
+def _encoder(model: bytes, result: Callable[[str, str], dict], rows: int = 100):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(model)
         for batch in batches:

@@ -35,7 +35,7 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def text_slices(texts: pa.Array, most_bytes: int = 2_000_000) -> Iterator[tuple[int, pa.Array]]:
+def text_slices(texts: pa.Array, most_bytes: int = 500_000) -> Iterator[tuple[int, pa.Array]]:
     """Cut a column into runs of whole texts of about ``most_bytes``; yields (first row, texts).
 
     A text longer than that forms a run of its own.  Nulls become empty texts.
