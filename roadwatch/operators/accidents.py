@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.functions.time import EVENT_TIME, event_time
+from roadwatch.functions.chunks import CHUNK_S, with_look_ahead
+from roadwatch.functions.time import floor_div, EVENT_TIME, event_time
 
 WINDOW_S = 120
 SLIDE_S = 30
@@ -111,15 +112,21 @@ def _batch_accidents(reports, size_s, slide_s, count) -> DataFrame:
     # Only a vehicle with ``count`` reports at one position can raise an
     # alert, so windows are built for those vehicles alone -- with all of
     # their reports, as every report counts towards a window.  Moving traffic
-    # never reaches the window expansion.
+    # never reaches the window expansion.  This is judged hour by hour, so the
+    # shared vehicle id 0 spreads over many tasks: a window that goes on into
+    # the next hour counts for the hour of its first report, and the reports of
+    # both hours are kept.
     stoppers = (
-        reports.groupBy("vid", "pos")
+        with_look_ahead(reports.select("vid", "pos", "time"), size_s)
+        .groupBy("vid", "pos", "chunk")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= F.lit(count))
-        .select("vid")
+        .select("vid", F.explode(F.array(F.col("chunk"), F.col("chunk") + 1)).alias("chunk"))
         .distinct()
     )
-    reports = reports.join(stoppers, "vid", "left_semi")
+    reports = reports.withColumn("chunk", floor_div("time", CHUNK_S)).join(
+        stoppers, ["vid", "chunk"], "left_semi"
+    )
     per_window = (
         reports.select("vid", "time", "pos", window_index("time", size_s, slide_s).alias("k"))
         .groupBy("vid", "k")

@@ -5,9 +5,8 @@ window partitioned by vehicle id -- and the shared default id 0 holds about a
 tenth of all reports, so it would land in a single task.  Each view here
 therefore first collapses the reports to one row per (vid, second) with
 mergeable aggregates (hash-partitioned on (vid, time), so a hot id spreads
-over many tasks), and only then orders per vehicle.  What one task sees for a
-vehicle is then bounded by the number of distinct seconds in the history,
-not by how many units share the id.
+over many tasks).  Trips, gaps and U-turns are then ordered per vehicle and
+hour.  Stopped runs are ordered per vehicle, over its distinct seconds.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.functions.time import event_time
+from roadwatch.functions.chunks import with_look_back, with_session_start
 from roadwatch.operators.section import MPS_TO_MPH
 
 TRIP_GAP_S = 300
@@ -32,9 +31,7 @@ def vehicle_trips(reports: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFrame:
     per_second = reports.groupBy("vid", "time", "seg").agg(
         F.count(F.lit(1)).alias("n"), F.min(rec).alias("lo"), F.max(rec).alias("hi")
     )
-    trips = per_second.groupBy(
-        "vid", F.session_window(event_time("time"), f"{gap_s} seconds").alias("trip")
-    ).agg(
+    trips = with_session_start(per_second, ["vid"], gap_s).groupBy("vid", "session_start").agg(
         F.min("time").alias("start_time"),
         F.max("time").alias("end_time"),
         F.sum("n").alias("reports"),
@@ -60,10 +57,11 @@ def report_gaps(
     reports: DataFrame, cadence_s: int = CADENCE_S, max_gap_s: int = MAX_LISTED_GAP_S
 ) -> DataFrame:
     """Consecutive distinct report times of a vehicle more than ``cadence_s`` and at most ``max_gap_s`` apart."""
-    seconds = reports.select("vid", "time").distinct()
-    prev = F.lag("time").over(Window.partitionBy("vid").orderBy("time"))
+    seconds = with_look_back(reports.select("vid", "time").distinct(), max_gap_s)
+    prev = F.lag("time").over(Window.partitionBy("vid", "chunk").orderBy("time"))
     return (
         seconds.withColumn("prev_time", prev)
+        .where("own_chunk")
         .withColumn("gap", F.col("time") - F.col("prev_time"))
         .where((F.col("gap") > cadence_s) & (F.col("gap") <= max_gap_s))
         .select("vid", "prev_time", "time", "gap")
@@ -82,15 +80,16 @@ def direction_changes(reports: DataFrame, within_s: int = CADENCE_S) -> DataFram
     in_second = Window.partitionBy("vid", "time").orderBy("xway", "seg", "dir", "pos")
     local = rows.withColumn("local_prev_dir", F.lag("dir").over(in_second))
     last = F.max(F.struct("xway", "seg", "dir", "pos")).alias("last")
-    per_second = rows.groupBy("vid", "time").agg(last)
-    by_vid = Window.partitionBy("vid").orderBy("time")
+    per_second = with_look_back(rows.groupBy("vid", "time").agg(last), within_s)
+    by_vid = Window.partitionBy("vid", "chunk").orderBy("time")
     linked = per_second.select(
         "vid",
         "time",
+        "own_chunk",
         F.lag("time").over(by_vid).alias("prev_second"),
         F.lag("last.dir").over(by_vid).alias("prev_second_dir"),
     )
-    joined = local.join(linked, ["vid", "time"])
+    joined = local.join(linked.where("own_chunk").drop("own_chunk"), ["vid", "time"])
     has_local = F.col("local_prev_dir").isNotNull()
     prev_time = F.when(has_local, F.col("time")).otherwise(F.col("prev_second"))
     prev_dir = F.when(has_local, F.col("local_prev_dir")).otherwise(F.col("prev_second_dir"))
@@ -98,7 +97,7 @@ def direction_changes(reports: DataFrame, within_s: int = CADENCE_S) -> DataFram
         joined.withColumn("prev_time", prev_time)
         .withColumn("prev_dir", prev_dir)
         .where(
-            (F.col("prev_dir") != F.col("dir"))
+            ((F.col("prev_dir") == 0) != (F.col("dir") == 0))  # any other value is westbound
             & (F.col("time") - F.col("prev_time") <= within_s)
         )
         .select("vid", "time", "prev_time", "prev_dir", "dir", "xway", "seg", "pos")
@@ -224,7 +223,7 @@ SELECT vid, time, prev_time, prev_dir, dir, xway, seg, pos FROM (
   SELECT *, lag(time) OVER w AS prev_time, lag(dir) OVER w AS prev_dir
   FROM (SELECT DISTINCT vid, time, xway, seg, dir, pos FROM car_reports)
   WINDOW w AS (PARTITION BY vid ORDER BY time, xway, seg, dir, pos))
-WHERE prev_dir <> dir AND time - prev_time <= 30
+WHERE (prev_dir = 0) <> (dir = 0) AND time - prev_time <= 30
 """
 
 STOPPED_VEHICLE_RUNS_SQL = """

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.functions.chunks import with_session_start
 from roadwatch.functions.time import EVENT_TIME, event_time, hour_of, to_seconds
 from roadwatch.schema import AVG_SPEED_FINE_COLUMNS
 
@@ -177,9 +178,12 @@ def section_session_stats(
             .groupBy("vid", "time", "dir", "seg")
             .agg(*_row_aggs(a, b, "directional"))
         )
-        sessions = per_second.groupBy(
-            "vid", F.session_window(event_time("time"), gap).alias("session")
+        sessions = with_session_start(per_second, ["vid"], gap_s).groupBy(
+            "vid", "session_start"
         ).agg(*_merge_aggs("directional"))
+        return _derive(sessions, a, b, "directional").withColumn(
+            "session_end", F.col("last_time") + gap_s
+        )
     out = _derive(sessions, a, b, "directional")
     return out.withColumn("session_start", to_seconds(F.col("session.start"))).withColumn(
         "session_end", to_seconds(F.col("session.end"))
@@ -281,8 +285,8 @@ def avg_speed_fines_all_sections(
     a, b = F.col("first_seg"), F.col("last_seg")
     keys = ["section_id", "first_seg", "last_seg", "limit_mph", "vid"]
     per_second = joined.groupBy(*keys, "time", "dir", "seg").agg(*_row_aggs(a, b, "every"))
-    sessions = per_second.groupBy(
-        *keys, F.session_window(event_time("time"), f"{gap_s} seconds").alias("session")
+    sessions = with_session_start(per_second, keys, gap_s).groupBy(
+        *keys, "session_start"
     ).agg(*_merge_aggs("every"))
     out = _derive(sessions, a, b, "every")
     return out.where(

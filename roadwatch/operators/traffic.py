@@ -16,7 +16,7 @@ from roadwatch.operators.radar import SPEED_LIMIT_MPH
 
 # Relative standard deviation of the HyperLogLog++ sketch behind the cheap
 # distinct-vehicle estimate; 1% keeps every estimate well inside 5%.
-APPROX_DISTINCT_RSD = 0.01
+APPROX_DISTINCT_LOG_REGISTERS = 14
 # Accuracy of the percentile sketch: rank error at most 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
@@ -48,11 +48,11 @@ def hourly_volume(reports: DataFrame, limit: int = SPEED_LIMIT_MPH) -> DataFrame
 
 
 def approx_distinct_vehicles_hourly(
-    reports: DataFrame, rsd: float = APPROX_DISTINCT_RSD
+    reports: DataFrame, log_registers: int = APPROX_DISTINCT_LOG_REGISTERS
 ) -> DataFrame:
-    """Estimated distinct vehicles per (xway, seg, hour) from a HyperLogLog++ sketch."""
+    """Estimated distinct vehicles per (xway, seg, hour) from a HyperLogLog sketch."""
     return reports.groupBy("xway", "seg", hour_of("time").alias("hour")).agg(
-        F.approx_count_distinct("vid", rsd).cast("double").alias("vehicles_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("vid", log_registers)).cast("double").alias("vehicles_est")
     )
 
 

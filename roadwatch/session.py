@@ -8,6 +8,7 @@ back by any other executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,7 +48,7 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``, or a local session's own."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -58,25 +59,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if sc.master == "local" or sc.master.startswith("local["):
+        # One machine: its own temporary folder is shared by all tasks.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="roadwatch-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set: roadwatch jobs write their tables and "
         "report folders under that shared folder"
     )
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` when none is set.
-
-    Meant for tests and single-machine runs; a cluster names its own shared
-    folder in ``spark.checkpoint.dir``.
-    """
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return checkpoint_root(spark)
-
-
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/roadwatch/{purpose}-{uuid.uuid4().hex[:12]}"

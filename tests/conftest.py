@@ -7,11 +7,10 @@ sets comes from the ``TEST_DATA_DIR`` environment variable.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from roadwatch.session import build_session, ensure_checkpoint_dir
+from roadwatch.session import build_session
 
 
 def data_root() -> str:
@@ -24,7 +23,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[*]", shuffle_partitions=8, app_name="roadwatch-tests")
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
