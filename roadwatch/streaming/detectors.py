@@ -25,6 +25,9 @@ move the watermark past every real window without producing output.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,6 +44,7 @@ END_OF_INPUT_TIME = 2_000_000_000
 MARKER_VID = -1
 STATS_DELAY_S = 60
 DEDUP_DELAY_S = 1800
+_ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def read_report_stream(
@@ -76,31 +80,54 @@ def end_of_input_line(step: int = 0) -> str:
     return f"{END_OF_INPUT_TIME + step},{MARKER_VID},0,-1,-1,0,-1,-1"
 
 
-def exact_lateness(spark: SparkSession) -> None:
+@contextmanager
+def exact_lateness(spark: SparkSession) -> Iterator[None]:
     """Judge late rows against the watermark in force when their batch starts.
 
     By default Spark filters late rows with the previous batch's watermark
     (so that chained stateful operators agree); the detectors have a single
     stateful step and use the current one, so a closed window never takes a
-    row.
+    row.  A query copies the session's settings when it starts, so the setting
+    is put back right after the start.
     """
-    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    before = spark.conf.get(_ALLOW_MULTIPLE, None)
+    spark.conf.set(_ALLOW_MULTIPLE, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_ALLOW_MULTIPLE)
+        else:
+            spark.conf.set(_ALLOW_MULTIPLE, before)
+
+
+def append_parquet(df: DataFrame, folder: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start a query that appends ``df`` to a Parquet folder, each row once."""
+    with exact_lateness(df.sparkSession):
+        return (
+            df.writeStream.format("parquet")
+            .option("path", folder)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
 
 
 def _csv_sink(df: DataFrame, out_dir: str, report: str, checkpoint: str, trigger: dict):
-    exact_lateness(df.sparkSession)
     folder = f"{out_dir.rstrip('/')}/{REPORT_OUTPUTS[report][0]}"
     columns = [f.name for f in REPORT_OUTPUTS[report][1].fields]
-    return (
-        df.select(*columns)
-        .writeStream.format("csv")
-        .option("header", "false")
-        .option("path", folder)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**trigger)
-        .start()
-    )
+    with exact_lateness(df.sparkSession):
+        return (
+            df.select(*columns)
+            .writeStream.format("csv")
+            .option("header", "false")
+            .option("path", folder)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def start_speed_fines(
@@ -152,19 +179,11 @@ def start_segment_minute_stats(
     reports: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Append each closed segment-minute to a Parquet folder ``out_dir``/segment_minute_stats."""
-    exact_lateness(reports.sparkSession)
-    return (
-        segment_minute_stats_stream(reports)
-        .writeStream.format("parquet")
-        .option("path", f"{out_dir.rstrip('/')}/segment_minute_stats")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    folder = f"{out_dir.rstrip('/')}/segment_minute_stats"
+    return append_parquet(segment_minute_stats_stream(reports), folder, checkpoint, trigger)
 
 
-def _batch_folder(root: str, batch_id: int) -> str:
+def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id:010d}"
 
 
@@ -183,10 +202,10 @@ def start_line_validation(
         judged = lns.judge_lines(batch).persist()
         try:
             lns.typed_fields(judged, ["line_id", "file_name"]).write.mode("overwrite").parquet(
-                _batch_folder(f"{out}/reports", batch_id)
+                batch_folder(f"{out}/reports", batch_id)
             )
             lns.rejects(judged).write.mode("overwrite").parquet(
-                _batch_folder(f"{out}/rejects", batch_id)
+                batch_folder(f"{out}/rejects", batch_id)
             )
         finally:
             judged.unpersist()
