@@ -139,11 +139,12 @@ def _in_section(first_seg: int | Column, last_seg: int | Column) -> Column:
     return (F.col("seg") >= first_seg) & (F.col("seg") <= last_seg)
 
 
-def section_reports(
-    reports: DataFrame, first_seg: int = FIRST_SEG, last_seg: int = LAST_SEG
+def section_session_members(
+    reports: DataFrame, first_seg: int = FIRST_SEG, last_seg: int = LAST_SEG, gap_s: int = GAP_S
 ) -> DataFrame:
-    """Reports inside the control section (batch frames; streams keep the watermark guard)."""
-    return reports.where(_in_section(first_seg, last_seg))
+    """Every in-section report with the start of the session it belongs to."""
+    inside = with_session_start(reports.where(_in_section(first_seg, last_seg)), ["vid"], gap_s)
+    return inside.select("vid", "session_start", *[c for c in reports.columns if c != "vid"])
 
 
 def section_session_stats(
@@ -343,6 +344,18 @@ SECTION_SESSIONS_SQL = (
     + SECTION_SESSION_STATS_SQL + ")"
 )
 
+SECTION_SESSION_MEMBERS_SQL = """
+WITH inside AS (
+  SELECT *, time - lag(time) OVER (PARTITION BY vid ORDER BY time) AS quiet
+  FROM car_reports WHERE seg BETWEEN 52 AND 56
+)
+SELECT vid,
+       max(CASE WHEN quiet IS NULL OR quiet > 30 THEN time END)
+         OVER (PARTITION BY vid ORDER BY time) AS session_start,
+       time, spd, xway, lane, dir, seg, pos, recv_time
+FROM inside
+"""
+
 SECTION_COVERAGE_SQL = (
     "SELECT vid, session_start, has_entry, has_exit, has_middle, covered, "
     "covered AND time2 <> time1 AS elapsed_ok FROM (" + SECTION_SESSION_STATS_SQL + ")"

@@ -61,6 +61,11 @@ def section_sessions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sec.section_sessions(car_reports(spark, data_dir))
 
 
+def section_session_members_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which section session each in-section report belongs to."""
+    return sec.section_session_members(car_reports(spark, data_dir))
+
+
 def section_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sec.section_coverage(car_reports(spark, data_dir))
 
@@ -259,6 +264,13 @@ def fines_ledger_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fine_evidence_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports that prove each fine of a newly built ledger."""
+    return enf.fine_evidence(
+        car_reports(spark, data_dir), fines_ledger_merge_run(spark, data_dir)
+    )
+
+
 def ingest_report_files_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every raw file into a new, empty reports table and return the table."""
     from roadwatch.plans import jobs

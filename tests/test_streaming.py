@@ -11,7 +11,7 @@ from collections import Counter
 from roadwatch.session import new_work_folder
 from roadwatch.sources import paths, sinks
 from roadwatch.streaming import detectors as sd
-from roadwatch.streaming import revisions
+from roadwatch.streaming import folder, revisions, stateful
 
 from .rows import reports, trip
 
@@ -93,3 +93,47 @@ def test_revised_fine_after_late_report(spark):
     )
     got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/avgspeedrevisions").collect())
     assert got == [(0, 840, 20, 0, 0, 67, 0), (0, 870, 20, 0, 0, 67, 1)]
+
+
+def test_first_arrival_is_kept_across_a_restart(spark):
+    out = new_work_folder(spark, "test-dedup")
+    ck = new_work_folder(spark, "test-dedup-ck")
+    source = new_work_folder(spark, "test-dedup-src")
+    paths.make_dirs(spark, source)
+    copies = [dict(time=0, recv_time=5, spd=50), dict(time=0, recv_time=3, spd=60), dict(time=40)]
+    batches = [copies, [dict(time=0, recv_time=1), dict(time=2500)], [dict(time=60), dict(time=2500)]]
+    for rows in batches:  # one run per batch: each resumes from the checkpoint
+        reports(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        stateful.start_dedup(sd.read_report_stream(spark, source), out, ck).awaitTermination()
+    got = sorted((r.time, r.recv_time, r.spd) for r in stateful.read_dedup(spark, out).collect())
+    assert got == [(0, 3, 60), (40, 40, 0), (2500, 2500, 0)]
+
+
+def test_starting_a_stream_keeps_the_session_settings(spark):
+    name = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(name)
+    accidents_of(spark, [stopped(0)])
+    assert spark.conf.get(name) == before
+
+
+def test_report_folder_is_followed_to_all_outputs(spark):
+    # Made-up report files: four reports at one position, one of them speeding, and a damaged line.
+    files = [["0,10,0,0,1,0,10,53000", "30,10,95,0,1,0,10,53000", "no report"],
+             ["60,10,0,0,1,0,10,53000", "90,10,0,0,1,0,10,53000"]]
+    source, out = new_work_folder(spark, "test-texts"), new_work_folder(spark, "test-followed")
+    ck = new_work_folder(spark, "test-followed-ck")
+    paths.make_dirs(spark, source)
+    for i, lines in enumerate(files):
+        queries = folder.follow_report_folder(spark, source, out, ck)
+        spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.text(f"{source}/{i}")
+        folder.catch_up(queries)
+        if i == 1:
+            folder.end_report_folder(spark, source)
+            folder.catch_up(queries)
+        for query in queries:
+            query.stop()
+    assert sorted(r.time for r in folder.read_output(spark, out, "reports").collect()) == [0, 30, 60, 90]
+    assert [r.line for r in folder.read_output(spark, out, "rejects").collect()] == ["no report"]
+    assert [r.time for r in sinks.read_report_csv(spark, out, "speedfines").collect()] == [30]
+    assert [r.time1 for r in sinks.read_report_csv(spark, out, "accidents").collect()] == [0]
+    assert sinks.read_report_csv(spark, out, "avgspeedfines").count() == 0
