@@ -174,6 +174,18 @@ class SubwordModel(NamedTuple):
         return self.slope * text_scores(self.weights, texts, self.letters_only) + self.offset
 
 
+def moved_towards_zero(weights: np.ndarray, cut: float) -> np.ndarray:
+    """Lower the size of every n-gram's weight by ``cut`` times the largest, to zero at most."""
+    size = np.abs(weights[:-1])
+    return np.append(np.sign(weights[:-1]) * np.maximum(0, size - cut * size.max()), weights[-1])
+
+
+def log_loss(log_odds: np.ndarray, labels: np.ndarray) -> float:
+    """Mean surprise at the labels."""
+    p = np.clip(chance(log_odds), 1e-6, 1 - 1e-6)
+    return float(-np.mean(np.log(np.where(labels == 1, p, 1 - p)))) if len(labels) else 0.0
+
+
 def fit(data: Bags, labels: np.ndarray, learn: np.ndarray, judge: np.ndarray, letters_only: bool) -> SubwordModel:
     """Train on the texts ``learn`` and calibrate on the texts ``judge``.
 
@@ -181,18 +193,36 @@ def fit(data: Bags, labels: np.ndarray, learn: np.ndarray, judge: np.ndarray, le
     the loss on the part that calibrates.
     """
     weights = train(data, labels, learn)
-    size, best = np.abs(weights[:-1]), None
+    best = None
     for cut in (0, 0.02, 0.05, 0.1, 0.2, 0.3):
-        moved = np.append(np.sign(weights[:-1]) * np.maximum(0, size - cut * size.max()), weights[-1])
+        moved = moved_towards_zero(weights, cut)
         scores = bag_scores(moved, data)[judge]
         slope, offset = calibrate(scores, labels[judge])
-        p = np.clip(chance(slope * scores + offset), 1e-6, 1 - 1e-6)
-        loss = -np.mean(np.log(np.where(labels[judge] == 1, p, 1 - p))) if len(judge) else 0.0
+        loss = log_loss(slope * scores + offset, labels[judge])
         if best is None or loss < best[0]:
             best = loss, SubwordModel(moved.astype(np.float32), slope, offset, letters_only)
     return best[1]
 
 
+def fit_in_folds(data: Bags, labels: np.ndarray, letters_only: bool, folds: int = 5) -> SubwordModel:
+    """Train on all texts, calibrated on scores that each text got from a model that had not seen it.
+
+    With few labelled texts no part can be spared for calibration, and scores of texts
+    learned from look far too sure.  The move towards zero is chosen by the same scores.
+    """
+    fold = np.random.default_rng(1).permutation(len(labels)) % folds
+    cuts = (0, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5)
+    unseen = np.zeros((len(cuts), len(labels)))
+    for f in range(folds):
+        weights = train(data, labels, np.flatnonzero(fold != f))
+        for k, cut in enumerate(cuts):
+            unseen[k, fold == f] = bag_scores(moved_towards_zero(weights, cut), data)[fold == f]
+    lines = [calibrate(scores, labels) for scores in unseen]
+    best = int(np.argmin([log_loss(a * scores + b, labels) for scores, (a, b) in zip(unseen, lines)]))
+    weights = moved_towards_zero(train(data, labels, np.arange(len(labels))), cuts[best])
+    return SubwordModel(weights.astype(np.float32), *lines[best], letters_only)
+
+
 def calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Slope and offset that turn log odds into calibrated ones, by penalised logistic regression."""
     spread = max(1e-6, float(np.std(scores))) if len(scores) else 1.0

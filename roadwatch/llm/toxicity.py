@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.llm.labelled import held_out, labelled_sample
-from roadwatch.llm.subwords import SubwordModel, bags, chance, fit
+from roadwatch.llm.subwords import SubwordModel, bags, chance, fit_in_folds
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 2500) -> SubwordModel | None:
@@ -22,10 +22,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 2500) -> Subw
     y = sample["label"].to_numpy(np.int64)
     if len(set(y.tolist())) < 2:
         return None
-    rows = np.random.default_rng(1).permutation(len(y))
-    judge = rows[: len(rows) // 5] if len(rows) >= 1000 else rows
-    learn = rows[len(rows) // 5 :] if len(rows) >= 1000 else rows
-    model = fit(bags(sample["text"], True), y, learn, judge, True)
+    model = fit_in_folds(bags(sample["text"], True), y, True)
     return model._replace(offset=model.offset + prior)
 
 
