@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.operators import accidents as acc
 from roadwatch.operators import enforcement as enf
+from roadwatch.operators import jams
 from roadwatch.operators import movement as mov
 from roadwatch.operators import quality as qual
 from roadwatch.operators import radar
@@ -147,6 +148,11 @@ def vehicle_speed_profile_report(spark: SparkSession, data_dir: str) -> DataFram
     return trf.vehicle_speed_profile(car_reports(spark, data_dir))
 
 
+def traffic_jams_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slow stretches of road that hang together in space and time."""
+    return jams.traffic_jams(car_reports(spark, data_dir))
+
+
 # -- movement --------------------------------------------------------------------
 
 

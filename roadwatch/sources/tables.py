@@ -15,6 +15,7 @@ from roadwatch.schema import (
     CONTROL_SECTION_SCHEMA,
     REPORT_LINE_SCHEMA,
 )
+from roadwatch.session import new_work_folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,3 +37,13 @@ def control_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CONTROL_SECTION_SCHEMA).parquet(
         table_path(data_dir, "control_sections")
     )
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a table in the shared work folder and read it back.
+
+    A table used twice is computed once, and a lost executor costs a re-read only.
+    """
+    folder = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
