@@ -94,12 +94,13 @@ def _streaming_accidents(reports, size_s, slide_s, count, delay_s) -> DataFrame:
 def window_index(time: str, size_s: int, slide_s: int):
     """Explode each report into the integer indices k of its windows [k*slide, k*slide+size)."""
     per_row = -(-size_s // slide_s)
-    return F.explode(
-        F.transform(
-            F.sequence(F.lit(0), F.lit(per_row - 1)),
-            lambda j: F.floor(F.col(time) / slide_s).cast("long") - j,
-        )
+    windows = F.transform(
+        F.sequence(F.lit(0), F.lit(per_row - 1)),
+        lambda j: F.floor(F.col(time) / slide_s).cast("long") - j,
     )
+    if size_s % slide_s:  # the earliest of them may end before the report
+        windows = F.filter(windows, lambda k: k * slide_s + size_s > F.col(time))
+    return F.explode(windows)
 
 
 def _batch_accidents(reports, size_s, slide_s, count) -> DataFrame:

@@ -54,12 +54,8 @@ def accident_window_refusals(
 ) -> DataFrame:
     """(report, window) pairs in which a closed sliding window refused the report."""
     marked = with_watermark_at_arrival(reports, delay_s)
-    per_row = size_s // slide_s
-    ends = F.transform(
-        F.sequence(F.lit(0), F.lit(per_row - 1)),
-        lambda j: (F.floor(F.col("time") / slide_s) - j) * slide_s + size_s,
-    )
-    pairs = marked.select("*", F.explode(ends).alias("window_end"))
+    pairs = marked.select("*", acc.window_index("time", size_s, slide_s).alias("k"))
+    pairs = pairs.withColumn("window_end", F.col("k") * slide_s + size_s).drop("k")
     return pairs.where(F.col("window_end") <= F.col("watermark"))
 
 
