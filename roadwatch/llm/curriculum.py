@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.running_sums import sum_before
-from roadwatch.llm.tables import stored
+from roadwatch.llm.tables import stored, with_row_keys
 
 WORD = r"[^\x20\x09-\x0D]++"
 #: A source's weight at the start and at the end of training, relative to its mean, by turns.
@@ -52,7 +52,7 @@ def moment(due: Column, start: Column, end: Column) -> Column:
     return F.when(slope == 0, due).otherwise((F.sqrt(start * start + 2 * slope * due) - start) / slope)
 
 
-def plan_mixture(docs: DataFrame, **targets) -> DataFrame:
+def plan_mixture(docs: DataFrame, key: str | None = None, **targets) -> DataFrame:
     """Choose how often, and when in training, each document is taken.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored, and
@@ -61,14 +61,20 @@ def plan_mixture(docs: DataFrame, **targets) -> DataFrame:
     ``round`` (from 0), ``taken`` (its size, or 0 if the pass ends before the middle of the
     document) and ``moment`` (0 to 1).  A source's documents follow each other in an order
     that depends on their ids alone.  Null texts have no words and are taken in pass 0.
+    ``key`` names a column that tells rows apart where ids repeat or are missing; it is
+    returned as ``row``, and orders the documents without an id.
     """
+    own = [F.col(key).alias("row")] if key else []
     size = F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(WORD)).cast("long")
     rows = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                              size.alias("size")), "words")
+                              size.alias("size"), *own), "words")
     sources = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), **targets), "targets")
     same = rows["source"].eqNullSafe(sources["source"])
     rows = rows.join(sources, same).drop(sources["source"])
-    rows = sum_before(rows, "turn", F.xxhash64("doc_id", F.lit(11)), "size", "before")
+    order = F.xxhash64("doc_id", F.lit(11))
+    if key:
+        order = F.when(F.col("doc_id").isNull(), F.xxhash64("row", F.lit(11))).otherwise(order)
+    rows = sum_before(rows, "turn", order, "size", "before")
     rounds = F.sequence(F.lit(0), F.greatest(F.lit(1), F.ceil(F.col("target") / F.col("source_size"))).cast("int") - 1)
     rows = rows.withColumn("round", F.explode(F.coalesce(rounds, F.array(F.lit(0)))))
     middle = F.col("round") * F.col("source_size") + F.col("before") + F.col("size") / 2
@@ -76,7 +82,7 @@ def plan_mixture(docs: DataFrame, **targets) -> DataFrame:
     due = F.least(F.lit(1.0), F.coalesce(F.try_divide(middle, F.col("target")), F.lit(0.0)))
     return rows.select("doc_id", "source", "size", "source_size", "target", "round",
                        F.when(middle <= F.col("target"), F.col("size")).otherwise(0).alias("taken"),
-                       moment(due, start, end).alias("moment"))
+                       moment(due, start, end).alias("moment"), *(["row"] if key else []))
 
 
 def mixture_sizes(docs: DataFrame, **targets) -> DataFrame:
@@ -93,8 +99,10 @@ def mix_sources(docs: DataFrame, **targets) -> DataFrame:
     """The documents of the mixture in training order, all columns kept.
 
     A document that the mixture takes twice comes twice.  Documents without words stay.
+    Rows that repeat an id, or have none, are planned one by one.
     """
-    plan = plan_mixture(docs, **targets).where("taken > 0 or (size = 0 and round = 0)")
-    chosen = plan.select(F.col("doc_id").alias("_id"), F.col("moment").alias("_moment"))
-    mixed = docs.join(chosen, docs["doc_id"].cast("long") == F.col("_id"))
-    return mixed.repartitionByRange("_moment", "_id").sortWithinPartitions("_moment", "_id").drop("_id", "_moment")
+    rows = with_row_keys(docs, "_row")
+    plan = plan_mixture(rows, "_row", **targets).where("taken > 0 or (size = 0 and round = 0)")
+    chosen = plan.select(F.col("row").alias("_row"), F.col("doc_id").alias("_id"), F.col("moment").alias("_moment"))
+    order = ["_moment", "_id", "_row"]
+    return rows.join(chosen, "_row").repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.components import connected_components
 from roadwatch.llm.groups import by_tile, pairs, smallest_linked, tiles, whole_tiles
-from roadwatch.llm.tables import stored
+from roadwatch.llm.tables import stored, with_row_keys
 from roadwatch.llm.words import (
     mixed, split_words, text_slices, window_hashes, word_hashes)
 
@@ -201,7 +201,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block: i
 def keep_distinct(docs: DataFrame, **settings) -> DataFrame:
     """One document of each group that :func:`near_duplicates` finds, with all its columns.
 
-    It is the one with the smallest doc_id.  Documents without words or without an id stay.
+    It is the one with the smallest doc_id; documents without an id come last.  Rows that
+    repeat an id are judged one by one, and documents without words stay.
     """
-    gone = near_duplicates(docs, **settings).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"].cast("long") == F.col("_gone"), "left_anti")
+    rows = with_row_keys(docs, "_row")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), **settings)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id")
+    groups = stored(groups.join(rows.select("_row", F.col("doc_id").cast("long").alias("id")), "_row"), "groups")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_row"))["_row"]
+    chosen = groups.groupBy("component_id").agg(first.alias("_row"))
+    gone = groups.join(chosen, "_row", "left_anti").select("_row")
+    return rows.join(gone, "_row", "left_anti").select(*docs.columns)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +38,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = work_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` with a column ``name`` that tells all its rows apart, equal ones included.
+
+    The keys are stored with the rows, as Spark may number them differently each time.
+    """
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), "rows")

@@ -74,6 +74,21 @@ def test_distinct_documents_keep_their_columns(docs):
     assert {0, 1, 2} <= {r.doc_id for r in kept.collect()}
 
 
+def test_repeated_and_missing_ids_keep_one_copy(spark):
+    # Invented texts: two rows share an id, and some have none.
+    long, other = (" ".join(f"{w}{k}" for k in range(50)) for w in "ab")
+    rows = [(None, long), (7, long), (7, long), (None, other), (None, other), (7, "short text"), (None, None)]
+    kept = keep_distinct(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(7, long), (None, other), (7, "short text"), (None, None)])
+    assert {long, other} <= {r.text for r in remove_repeats(kept, 35).collect()}
+
+
+def test_mixture_plans_rows_with_repeated_and_missing_ids(spark):
+    rows = [(None if k % 3 else 7, f"text{k} " * 10, "s") for k in range(12)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), total=1.0)
+    assert Counter(map(tuple, mixed.collect())) == Counter(rows)
+
+
 @pytest.mark.parametrize("window", [5, 35])
 def test_repeats_equal_brute_force(docs, window):
     rows, table = docs
