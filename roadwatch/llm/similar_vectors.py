@@ -20,8 +20,10 @@ from roadwatch.llm.groups import by_tile, pairs, smallest_linked, tiles, whole_t
 from roadwatch.llm.tables import stored
 from roadwatch.llm.vectors import matrix, norms, row_products, usable_vectors
 
-NEAREST = 6
 MOST_PIVOTS = 4096
+PROBES = 1000
+FEWEST, MOST_NEAREST = 6, 24  # pivots that describe a vector
+MEETING = 0.98  # the share of pairs at the threshold that is to meet
 
 
 def spread_pivots(sample: np.ndarray, most: float = 0.6) -> np.ndarray:
@@ -37,18 +39,39 @@ def spread_pivots(sample: np.ndarray, most: float = 0.6) -> np.ndarray:
     return unit[taken]
 
 
-def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The numbers of each vector's nearest pivots, nearest first."""
+def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, few: int) -> np.ndarray:
+    """The numbers of each vector's ``few`` nearest pivots, nearest first."""
     closeness = vectors.astype(np.float32) @ pivots.T.astype(np.float32)
-    few = min(NEAREST, len(pivots))
+    few = min(few, len(pivots))
     top = np.argpartition(-closeness, few - 1, axis=1)[:, :few]
     return np.take_along_axis(top, np.argsort(-np.take_along_axis(closeness, top, 1), axis=1, kind="stable"), 1)
 
 
-def _described(pivots: np.ndarray):
+def pivots_needed(probes: np.ndarray, pivots: np.ndarray, least: float) -> int:
+    """How many nearest pivots must describe a vector so that pairs at the cosine ``least`` meet.
+
+    The more pivots there are, the closer together the nearest ones lie, and the more
+    easily they change.  Each probe is turned to that cosine, in directions in which the
+    probes themselves differ, and it is counted how many pivots the two need to share two.
+    """
+    if len(probes) < 2:
+        return FEWEST
+    unit = probes / norms(probes)[:, None]
+    aside = np.random.default_rng(4).normal(size=(len(unit), len(unit))) @ unit
+    aside -= row_products(aside, unit)[:, None] * unit
+    aside /= np.maximum(norms(aside), 1e-12)[:, None]
+    turned = least * unit + np.sqrt(max(0.0, 1 - least * least)) * aside
+    left, right = (nearest_pivots(x, pivots, MOST_NEAREST) for x in (unit, turned))
+    rank = np.arange(1, left.shape[1] + 1)
+    shared = np.where(left[:, :, None] == right[:, None, :], np.maximum(rank[:, None], rank), MOST_NEAREST)
+    second = np.sort(shared.reshape(len(unit), -1), axis=1)[:, 1]
+    return max(FEWEST, int(np.quantile(second, MEETING, method="higher")))
+
+
+def _described(pivots: np.ndarray, few: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            order = nearest_pivots(matrix(batch.column(1)), pivots).astype(np.int32)
+            order = nearest_pivots(matrix(batch.column(1)), pivots, few).astype(np.int32)
             starts = np.arange(0, order.size + 1, order.shape[1], dtype=np.int32)
             yield pa.record_batch({"rep": batch.column(0), "pivots": pa.ListArray.from_arrays(starts, order.ravel())})
     return run
@@ -99,18 +122,21 @@ def link_similar(vectors: DataFrame, least: float = 0.9, block: int = 500) -> Da
 
     Every link holds in double precision.  The pivots, about four times the root of the row
     count and ``MOST_PIVOTS`` at most, come from a sample, while every vector is indexed.
-    Pairs whose nearest pivots hardly agree are missed: about one in twenty at a cosine of
-    0.9, and practically none above 0.95.
+    Pairs whose nearest pivots hardly agree are missed: about one in fifty at the threshold,
+    whatever the row count, and fewer above it.  Thresholds far below 0.9 would need more
+    than ``MOST_NEAREST`` pivots a vector and miss more.
     """
     usable = usable_vectors(vectors)
     classes = stored(usable.groupBy("vector").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies")), "classes")
     n = classes.count()
-    sample = classes.orderBy(F.xxhash64("rep", F.lit(9)), "rep").limit(max(16, min(MOST_PIVOTS, int(4 * n**0.5))))
-    pivots = np.array([r["vector"] for r in sample.select("vector").collect()])
-    pivots = spread_pivots(pivots) if len(pivots) else np.zeros((1, 1))
+    many = max(16, min(MOST_PIVOTS, int(4 * n**0.5)))
+    sample = classes.orderBy(F.xxhash64("rep", F.lit(9)), "rep").limit(many + PROBES)
+    sample = np.array([r["vector"] for r in sample.select("vector").collect()])
+    pivots = spread_pivots(sample[:many]) if len(sample) else np.zeros((1, 1))
     if len(pivots) == 1:  # a list needs two
         pivots = np.concatenate([pivots, -pivots])
-    described = stored(classes.select("rep", "vector").mapInArrow(_described(pivots), "rep long, pivots array<int>"), "pivots")
+    few = pivots_needed(sample[many:], pivots, least)
+    described = stored(classes.select("rep", "vector").mapInArrow(_described(pivots, few), "rep long, pivots array<int>"), "pivots")
     many = len(pivots)
     both = F.expr(f"""flatten(transform(pivots, p -> transform(filter(pivots, q -> q > p),
                       q -> cast(p as long) * {many} + q)))""")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,20 @@ def test_links_reach_the_promised_recall(vectors):
         assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
 
 
+def test_recall_near_the_threshold_holds_on_larger_tables(spark):
+    random = np.random.default_rng(7)
+    made = random.normal(size=(60_000, 32))
+    made /= np.linalg.norm(made, axis=1, keepdims=True)
+    one, aside = made[:4000], made[4000:8000]
+    aside = aside - (aside * one).sum(axis=1, keepdims=True) * one
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = random.uniform(0.901, 0.92, (4000, 1))
+    made[4000:8000] = cosine * one + np.sqrt(1 - cosine**2) * aside
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(made)), "embedding": list(made)}))
+    linked = link_similar(table, 0.9).where("vec_id < 4000 and n_links > 0").count()
+    assert linked >= 0.96 * 4000, linked
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert nearest_vectors(none, F.lit(True)).count() == 0
