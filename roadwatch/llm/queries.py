@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.llm.collocations import collocations
 from roadwatch.llm.curriculum import mixture_sizes
 from roadwatch.llm.near_duplicates import near_duplicates
 from roadwatch.llm.nearest_vectors import nearest_vectors
@@ -13,8 +14,10 @@ from roadwatch.llm.repeated_passages import remove_repeats
 from roadwatch.llm.shards import shard_documents
 from roadwatch.llm.similar_vectors import link_similar
 from roadwatch.llm.tables import read_table
+from roadwatch.llm.token_alignment import align_tokens
 from roadwatch.llm.token_counts import count_tokens
 from roadwatch.llm.toxicity import score_toxicity
+from roadwatch.llm.url_rules import filter_urls
 from roadwatch.llm.vocabulary import vocabulary_file
 from roadwatch.llm.word_encoding import encode_texts
 
@@ -68,3 +71,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their 3-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), width=3, percent=85)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary cover all documents."""
+    return align_tokens(read_table(spark, data_dir, "documents"), vocabulary_file("byte_bpe_50k.json"),
+                        vocabulary_file("piece_bpe_32k.model"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return collocations(read_table(spark, data_dir, "documents"), least=100, longest=5, covered=100, top=2000)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages the url rules block or allow."""
+    rules = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+    return filter_urls(read_table(spark, data_dir, "pages"), spark.createDataFrame(rules, "rule string, verdict string"))
