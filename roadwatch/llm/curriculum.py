@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.running_sums import sum_before
-from roadwatch.llm.tables import stored, with_row_keys
+from roadwatch.llm.tables import free_names, stored, with_row_keys
 
 WORD = r"[^\x20\x09-\x0D]++"
 #: A source's weight at the start and at the end of training, relative to its mean, by turns.
@@ -75,7 +75,7 @@ def plan_mixture(docs: DataFrame, key: str | None = None, **targets) -> DataFram
     if key:
         order = F.when(F.col("doc_id").isNull(), F.xxhash64("row", F.lit(11))).otherwise(order)
     rows = sum_before(rows, "turn", order, "size", "before")
-    rounds = F.sequence(F.lit(0), F.greatest(F.lit(1), F.ceil(F.col("target") / F.col("source_size"))).cast("int") - 1)
+    rounds = F.sequence(F.lit(0), F.greatest(F.lit(1), F.ceil(F.try_divide(F.col("target"), F.col("source_size")))).cast("int") - 1)
     rows = rows.withColumn("round", F.explode(F.coalesce(rounds, F.array(F.lit(0)))))
     middle = F.col("round") * F.col("source_size") + F.col("before") + F.col("size") / 2
     start, end = (F.element_at(F.array(*[F.lit(s[k]) for s in SLOPES]), F.col("turn") % len(SLOPES) + 1) for k in (0, 1))
@@ -86,13 +86,18 @@ def plan_mixture(docs: DataFrame, key: str | None = None, **targets) -> DataFram
 
 
 def mixture_sizes(docs: DataFrame, **targets) -> DataFrame:
-    """One row per document: ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``.
+    """One row per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``moments``.
 
-    ``taken`` counts the words that :func:`plan_mixture` takes of it, repeats included.
+    ``taken`` counts the words that :func:`plan_mixture` takes of it, repeats included, and
+    ``moments`` (0 to 1) tells when in training each copy comes.  Null texts have no words,
+    and neither they nor a source without words are taken.  Rows that repeat an id, or have
+    none, are planned one by one.  An empty table gives an empty result.
     """
-    plan = plan_mixture(docs, **targets)
-    return plan.groupBy("doc_id", "source", "size", "source_size", "target").agg(
-        F.sum("taken").alias("taken")).drop("source")
+    row, = free_names(docs, "row")
+    plan = plan_mixture(with_row_keys(docs, row), row, **targets)
+    moments = F.sort_array(F.collect_list(F.when(F.col("taken") > 0, F.col("moment"))))
+    return plan.groupBy("row", "doc_id", "size", "source_size", "target").agg(
+        F.sum("taken").alias("taken"), moments.alias("moments")).drop("row")
 
 
 def mix_sources(docs: DataFrame, **targets) -> DataFrame:
@@ -101,8 +106,9 @@ def mix_sources(docs: DataFrame, **targets) -> DataFrame:
     A document that the mixture takes twice comes twice.  Documents without words stay.
     Rows that repeat an id, or have none, are planned one by one.
     """
-    rows = with_row_keys(docs, "_row")
-    plan = plan_mixture(rows, "_row", **targets).where("taken > 0 or (size = 0 and round = 0)")
-    chosen = plan.select(F.col("row").alias("_row"), F.col("doc_id").alias("_id"), F.col("moment").alias("_moment"))
-    order = ["_moment", "_id", "_row"]
-    return rows.join(chosen, "_row").repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
+    row, own_id, moment_ = free_names(docs, "row", "own_id", "moment")
+    rows = with_row_keys(docs, row)
+    plan = plan_mixture(rows, row, **targets).where("taken > 0 or (size = 0 and round = 0)")
+    chosen = stored(plan.select(F.col("row").alias(row), F.col("doc_id").alias(own_id), F.col("moment").alias(moment_)), "chosen")
+    order = [moment_, own_id, row]
+    return rows.join(chosen, row).repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,12 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, columns: list[str]) -> tuple[pd.DataFrame, float]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int,
+                    describe: Callable[[DataFrame], DataFrame]) -> tuple[pd.DataFrame, float]:
     """At most ``most`` training documents of each class, and the prior log odds they hide.
 
+    ``docs`` has ``doc_id`` as a long.  ``describe`` turns the chosen rows, which have a
+    ``label`` too, into what is collected: features of a bounded size rather than texts.
     The rows are those with the lowest hash of their ids, so reruns agree.  The second
     value is what to add to log odds learned from the sample, so that they fit the
     classes' shares among all labelled training documents.
@@ -26,8 +30,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, c
     totals = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     order = F.xxhash64("doc_id", F.lit(3))
     ids = [rows.where(F.col("label") == c).orderBy(order, "doc_id").limit(most) for c in (0, 1)]
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *columns)
-    sample = texts.join(F.broadcast(ids[0].union(ids[1])), "doc_id").toPandas().sort_values("doc_id", ignore_index=True)
+    chosen = docs.join(F.broadcast(ids[0].union(ids[1])), "doc_id")
+    sample = describe(chosen).toPandas().sort_values("doc_id", ignore_index=True)
     counts = sample["label"].value_counts()
     if not all(totals.get(c) and counts.get(c) for c in (0, 1)):
         return sample, 0.0

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.components import connected_components
 from roadwatch.llm.groups import by_tile, pairs, smallest_linked, tiles, whole_tiles
-from roadwatch.llm.tables import stored, with_row_keys
+from roadwatch.llm.tables import free_names, stored, with_row_keys
 from roadwatch.llm.words import (
     mixed, split_words, text_slices, window_hashes, word_hashes)
 
 BANDS, ROWS = 21, 6
 SAMPLES = BANDS * ROWS
 SKETCH_WORDS = 4
+MOST_ROWS = 1500  # texts compared at a time, however short they are
 SKETCH_BITS = 64 * SKETCH_WORDS
 
 _RANDOM = np.random.default_rng(1_997)
@@ -185,8 +186,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block: i
     maybe = by_tile(met.select("band", "tile", "rep", "sketch"), "band").mapInArrow(
         _sketch_links(most_differing_bits(percent / 100)), "a long, b long")
     families = connected_components(maybe).withColumnsRenamed({"id": "rep", "component": "family"})
-    families = stored(families.join(heads.select("rep", "n_shingles"), "rep"), "families")
-    members = tiles(families, "family", "rep", block_shingles, "n_shingles")
+    weight = F.greatest("n_shingles", F.lit(block_shingles // MOST_ROWS)).alias("weight")
+    families = stored(families.join(heads.select("rep", weight), "rep"), "families")
+    # Stored first, so that Spark knows the size of this side and moves no text where it is small.
+    members = stored(tiles(families, "family", "rep", block_shingles, "weight").select("family", "tile", "rep"), "members")
     texts = members.join(docs.withColumnRenamed("doc_id", "rep"), "rep").select("family", "tile", "rep", "text")
     links = by_tile(texts, "family").mapInArrow(_exact_links(width, percent), "a long, b long")
     linked = connected_components(links).withColumnRenamed("id", "rep")
@@ -204,11 +207,12 @@ def keep_distinct(docs: DataFrame, **settings) -> DataFrame:
     It is the one with the smallest doc_id; documents without an id come last.  Rows that
     repeat an id are judged one by one, and documents without words stay.
     """
-    rows = with_row_keys(docs, "_row")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), **settings)
-    groups = groups.select(F.col("doc_id").alias("_row"), "component_id")
-    groups = stored(groups.join(rows.select("_row", F.col("doc_id").cast("long").alias("id")), "_row"), "groups")
-    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_row"))["_row"]
-    chosen = groups.groupBy("component_id").agg(first.alias("_row"))
-    gone = groups.join(chosen, "_row", "left_anti").select("_row")
-    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
+    row, own = free_names(docs, "row", "own_id")
+    rows = with_row_keys(docs, row)
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), **settings)
+    groups = groups.withColumnsRenamed({"doc_id": row, "component_id": "component"}).select(row, "component")
+    groups = stored(groups.join(rows.select(row, F.col("doc_id").cast("long").alias(own)), row), "groups")
+    first = F.min(F.struct(F.col(own).isNull().alias("unnamed"), own, row))[row]
+    chosen = groups.groupBy("component").agg(first.alias(row))
+    gone = stored(groups.join(chosen, row, "left_anti").select(row), "gone")
+    return rows.join(gone, row, "left_anti").select(*docs.columns)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.llm.tables import stored
-from roadwatch.llm.vectors import matrix, norms, row_products, usable_vectors
+from roadwatch.llm.vectors import each_length, matrix, norms, row_products, usable_vectors
 
 FOUND = "query_id long, vec_id long, score double"
 
@@ -119,14 +119,18 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, query_bloc
     is a condition on ``vec_id``.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``, the cosine in double precision; of equal scores the smaller vec_id comes
     first.  With fewer candidates a query gets them all.  Vectors without a direction (see
-    :func:`usable_vectors`) take no part.  An empty table gives an empty result.
+    :func:`usable_vectors`) take no part, and only equally long ones compare.  An empty table gives an empty result.
 
     The result is exact.  The work is that of comparing each query with each vector, in
     even tiles.  Each task holds ``query_block`` queries and reads candidates in passing.
     """
     rows = stored(usable_vectors(vectors).withColumn("asks", is_query), "vectors")
+    return each_length(rows, lambda alike: _nearest(alike, k, query_block, candidate_block))
+
+
+def _nearest(rows: DataFrame, k: int, query_block: int, candidate_block: int) -> DataFrame:
     n, asking = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
-    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     columns = max(1, -(-n // candidate_block), min(tasks, n // 512))
     lines = max(1, -(-asking // query_block))
     place = F.xxhash64("vec_id", F.lit(1))

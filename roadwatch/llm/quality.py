@@ -2,24 +2,27 @@
 
 The content view reads a text's character n-grams.  The page view sees metadata only:
 language, source and measures of the layout.  Both start from the same labelled documents.
-In each round, each view labels those unlabelled documents it is sure about, and the other
-view learns from them.  At the end both are calibrated and their log odds are averaged.
+In each round, each view labels those of all documents it is sure about, and the other view
+learns from them: the page view from every one, by gradients that Spark adds up, the content
+view from a sample that takes all languages and sources by turns.  At the end both are
+calibrated and their log odds are averaged.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.labelled import labelled_sample
-from roadwatch.llm.subwords import SubwordModel, bag_scores, bags, calibrate, chance, fit
+from roadwatch.llm.subwords import SubwordModel, calibrate, chance, collected_bags, fit_in_folds, packed_bags
+from roadwatch.llm.tables import stored
 from roadwatch.llm.words import split_words, text_slices, word_hashes
 
 SURE = 3.0  # log odds from which a view's label counts as sure
@@ -62,16 +65,53 @@ class PageModel(NamedTuple):
         return (features - self.center) / self.spread @ self.weights
 
 
-def fit_page(features: np.ndarray, labels: np.ndarray) -> PageModel:
-    """Fit by Newton steps with a small penalty."""
-    center, spread = features.mean(axis=0), features.std(axis=0) + 1e-3
+def _added_up(rows: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """The sum of ``part(features, labels)`` over all stored rows, ``size`` numbers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            if batch.num_rows:
+                features = np.frombuffer(b"".join(batch["page"].to_pylist()), np.float32).reshape(batch.num_rows, -1)
+                total += part(features.astype(np.float64), batch["label"].to_numpy())
+        yield pa.record_batch({"place": np.arange(size), "value": total})
+
+    sums = rows.mapInArrow(run, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    total = np.zeros(size)
+    total[sums["place"].to_numpy(np.int64)] = sums["value"]
+    return total
+
+
+def fit_page(features: np.ndarray, labels: np.ndarray, others: DataFrame | None = None) -> PageModel:
+    """Fit by Newton steps with a small penalty.
+
+    ``others`` are stored rows (page, label) of documents that the content view labelled.
+    Together they weigh as much as the labelled ones, unless they are fewer.
+    """
+    n, size = features.shape
+    def moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return np.concatenate([[len(x)], x.sum(axis=0), (x * x).sum(axis=0)])
+
+    sums = moments(features, labels)
+    seen = _added_up(others, moments, 2 * size + 1) if others is not None else np.zeros(2 * size + 1)
+    share = min(1.0, n / seen[0]) if seen[0] else 0.0
+    sums = sums + share * seen
+    center = sums[1 : size + 1] / sums[0]
+    spread = np.sqrt(np.maximum(0, sums[size + 1 :] / sums[0] - center**2)) + 1e-3
     center[-1], spread[-1] = 0, 1
-    x = (features - center) / spread
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(size)
     for _ in range(15):
-        p = chance(x @ weights)
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.eye(len(weights))
-        weights -= np.clip(np.linalg.solve(curve, x.T @ (p - labels) + weights), -2, 2)
+        def slopes(x: np.ndarray, y: np.ndarray, weights: np.ndarray = weights) -> np.ndarray:
+            x = (x - center) / spread
+            p = chance(x @ weights)
+            return np.concatenate([x.T @ (p - y), ((x * (p * (1 - p))[:, None]).T @ x).ravel()])
+
+        total = slopes(features, labels)
+        if share:
+            total = total + share * _added_up(others, slopes, size + size * size)
+        step = np.clip(np.linalg.solve(total[size:].reshape(size, size) + np.eye(size), total[:size] + weights), -2, 2)
+        weights = weights - step
+        if np.abs(step).max() < 0.01:
+            break
     return PageModel(center, spread, weights)
 
 
@@ -91,28 +131,59 @@ class QualityModel(NamedTuple):
         return self.content.log_odds(texts) + self.prior, page + self.prior
 
 
-def co_train(labelled: pd.DataFrame, pool: pd.DataFrame, prior: float = 0.0, rounds: int = 3) -> QualityModel:
-    """Train both views; ``labelled`` has a label column, ``pool`` none, both text, lang and source."""
-    both = pd.concat([labelled, pool], ignore_index=True)
-    content, page = bags(both["text"], False), page_features(both["text"], both["lang"], both["source"])
-    truth, n = labelled["label"].to_numpy(np.int64), len(labelled)
-    rows = np.random.default_rng(2).permutation(n)
-    few = n < 1000
-    judge, learn = (rows, rows) if few else (rows[: n // 5], rows[n // 5 :])
-    said = {"content": np.full(len(both), -1), "page": np.full(len(both), -1)}  # labels given to each view
-    for labels in said.values():
-        labels[:n] = truth
+def _described(rows: DataFrame) -> DataFrame:
+    """What both views learn from: the bag and the page features of each labelled row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch[c].to_pylist() for c in ("text", "lang", "source")]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"], **packed_bags(columns[0], False),
+                                   "page": [x.tobytes() for x in page_features(*columns).astype(np.float32)]})
+    return rows.mapInArrow(run, "doc_id long, label int, grams binary, shares binary, page binary")
+
+
+def _sure_rows(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The documents that a view is sure about: ``label`` by the content, ``seen`` by the page view."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch[c].to_pylist() for c in ("text", "lang", "source")]
+            page = page_features(*columns)
+            odds = model.content.log_odds(columns[0]), model.slope * model.page.log_odds(page) + model.offset
+            said = [pa.array((x > 0).astype(np.int32), mask=np.abs(x) < SURE) for x in odds]
+            rows = pa.record_batch({"doc_id": batch["doc_id"], "lang": batch["lang"], "source": batch["source"], "label": said[0],
+                                    "seen": said[1], "page": [x.tobytes() for x in page.astype(np.float32)]})
+            yield rows.filter(pa.array((np.abs(odds[0]) >= SURE) | (np.abs(odds[1]) >= SURE)))
+    return docs.mapInArrow(run, "doc_id long, lang string, source string, label int, seen int, page binary")
+
+
+def _some_of_each(sure: DataFrame, most: int) -> DataFrame:
+    """``most`` documents of each label of the page view, from all languages and sources by turns."""
+    order = F.xxhash64("doc_id", F.lit(5)), F.col("doc_id")
+    turn = F.row_number().over(Window.partitionBy("seen", "lang", "source").orderBy(*order))
+    rows = sure.where("seen is not null and doc_id is not null").select("doc_id", "seen", "lang", "source")
+    rows = rows.withColumn("turn", turn).where(F.col("turn") <= most)
+    chosen = [rows.where(F.col("seen") == label).orderBy("turn", *order).limit(most) for label in (0, 1)]
+    return chosen[0].union(chosen[1]).select("doc_id", F.col("seen").alias("label"))
+
+
+def co_train(docs: DataFrame, labelled: pd.DataFrame, prior: float = 0.0, rounds: int = 3, most: int = 750) -> QualityModel:
+    """Train both views on described rows with a label, and on all ``docs`` by each other's labels.
+
+    The content view learns from at most ``most`` more documents of each class in a round.
+    """
+    truth = labelled["label"].to_numpy(np.int64)
+    page = np.frombuffer(b"".join(labelled["page"]), np.float32).reshape(len(labelled), -1).astype(np.float64)
+    read, sure = labelled, None
     for k in range(rounds):
-        known = {view: np.concatenate([learn, n + np.flatnonzero(labels[n:] >= 0)]) for view, labels in said.items()}
-        reader = fit(content, np.maximum(said["content"], 0), known["content"], judge, False)
-        viewer = fit_page(page[known["page"]], said["page"][known["page"]])
-        seen = viewer.log_odds(page)
-        slope, offset = calibrate(seen[judge], truth[judge])
+        certain = np.arange(len(read)) < len(labelled)
+        reader = fit_in_folds(collected_bags(read), read["label"].to_numpy(np.int64), False, 3, certain)
+        viewer = fit_page(page, truth, sure.where("label is not null") if sure else None)
+        model = QualityModel(reader, viewer, *calibrate(viewer.log_odds(page), truth), prior)
         if k < rounds - 1:
-            read = reader.slope * bag_scores(reader.weights, content) + reader.offset
-            for view, odds in (("page", read), ("content", slope * seen + offset)):
-                said[view][n:] = np.where(np.abs(odds) >= SURE, odds > 0, -1)[n:]
-    return QualityModel(reader, viewer, slope, offset, prior)
+            sure = stored(_sure_rows(docs, model), "sure")
+            more = _described(docs.join(F.broadcast(_some_of_each(sure, most)), "doc_id")).toPandas()
+            more = more[~more["doc_id"].isin(labelled["doc_id"])].sort_values("doc_id")
+            read = pd.concat([labelled, more], ignore_index=True)
+    return model
 
 
 def _scorer(model: QualityModel | None):
@@ -131,18 +202,14 @@ def _page_columns(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *given)
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, most: int = 1500, pool: int = 1500) -> QualityModel | None:
-    """Learn from at most ``most`` labelled documents of each class and ``pool`` others.
+def train_quality(docs: DataFrame, labels: DataFrame, most: int = 1500) -> QualityModel | None:
+    """Learn from at most ``most`` labelled documents of each class, and from all others without labels.
 
-    The others come without their labels.  Returns None unless both classes occur.
+    Returns None unless both classes occur.
     """
     docs = _page_columns(docs)
-    sample, prior = labelled_sample(docs, labels, "quality", most, ["text", "lang", "source"])
-    if sample["label"].nunique() < 2:
-        return None
-    ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(5)), "doc_id").limit(pool).distinct()
-    others = docs.join(F.broadcast(ids), "doc_id").toPandas().sort_values("doc_id")
-    return co_train(sample, others[~others["doc_id"].isin(sample["doc_id"])], prior)
+    sample, prior = labelled_sample(docs, labels, "quality", most, _described)
+    return co_train(docs, sample, prior) if sample["label"].nunique() == 2 else None
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, **sample) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from roadwatch.llm.tables import stored
 from roadwatch.llm.words import (
@@ -221,8 +221,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, digest: bool = False) -> D
     block, buckets = (window + 1) // 2, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     last = "kept_sha256" if digest else "text"
     others = docs.drop("text", "n_words", "n_removed", last)
+    inner = [f"c{k}" for k in range(len(others.columns))]
     rows = docs.select(F.monotonically_increasing_id().alias("chunk"), F.col("text").cast("string").alias("text"),
-                       *[docs[c] for c in others.columns])
+                       *[docs[c].alias(name) for c, name in zip(others.columns, inner)])
     chunks = stored(rows.mapInArrow(_chunks, CHUNK), "chunks")
 
     def reply(sent: DataFrame, kind, by_anchor: bool) -> DataFrame:
@@ -233,5 +234,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, digest: bool = False) -> D
 
     hits = reply(chunks.mapInArrow(_probes(block, buckets), HASHES), np.uint32, True)
     repeats = reply(hits.mapInArrow(_extended(window, block, buckets), HASHES), np.uint64, False)
-    made = StructType(others.schema.fields).add("n_words", "long").add("n_removed", "long").add(last, "string")
-    return repeats.mapInArrow(_cleaned(window, buckets, _digest if digest else _clean_text), made)
+    made = StructType([StructField(name, field.dataType) for name, field in zip(inner, others.schema)])
+    made = made.add("n_words", "long").add("n_removed", "long").add(last, "string")
+    found = repeats.mapInArrow(_cleaned(window, buckets, _digest if digest else _clean_text), made)
+    return found.toDF(*others.columns, "n_words", "n_removed", last)

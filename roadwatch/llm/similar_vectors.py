@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from roadwatch.functions.components import connected_components
 from roadwatch.llm.groups import by_tile, pairs, smallest_linked, tiles, whole_tiles
 from roadwatch.llm.tables import stored
-from roadwatch.llm.vectors import matrix, norms, row_products, usable_vectors
+from roadwatch.llm.vectors import each_length, matrix, norms, row_products, usable_vectors
 
 MOST_PIVOTS = 4096
 PROBES = 1000
@@ -117,8 +117,8 @@ def link_similar(vectors: DataFrame, least: float = 0.9, block: int = 500) -> Da
     row per input row: ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (the smallest vec_id reachable, its own included) and ``kept``
     (vec_id = component_id).  Vectors without a direction (see :func:`usable_vectors`) are
-    linked with nothing.  Equal vectors are compared once.  An empty table gives an empty
-    result.
+    linked with nothing, and only equally long ones compare.  Equal vectors are compared
+    once.  An empty table gives an empty result.
 
     Every link holds in double precision.  The pivots, about four times the root of the row
     count and ``MOST_PIVOTS`` at most, come from a sample, while every vector is indexed.
@@ -126,8 +126,17 @@ def link_similar(vectors: DataFrame, least: float = 0.9, block: int = 500) -> Da
     whatever the row count, and fewer above it.  Thresholds far below 0.9 would need more
     than ``MOST_NEAREST`` pivots a vector and miss more.
     """
-    usable = usable_vectors(vectors)
-    classes = stored(usable.groupBy("vector").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies")), "classes")
+    classes = usable_vectors(vectors).groupBy("vector", "length").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"))
+    groups = each_length(stored(classes, "classes"), lambda alike: _grouped(alike, least, block))
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
+                          F.col("embedding").cast("array<double>").alias("vector")).join(groups, "vector", "left")
+    component = F.coalesce("component", "vec_id")
+    return rows.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                       component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+
+
+def _grouped(classes: DataFrame, least: float, block: int) -> DataFrame:
+    """Links and components of distinct vectors of one length."""
     n = classes.count()
     many = max(16, min(MOST_PIVOTS, int(4 * n**0.5)))
     sample = classes.orderBy(F.xxhash64("rep", F.lit(9)), "rep").limit(many + PROBES)
@@ -145,11 +154,6 @@ def link_similar(vectors: DataFrame, least: float = 0.9, block: int = 500) -> Da
     found = stored(by_tile(full, "list").mapInArrow(_compared(least, many), "a long, b long, links long"), "links")
     linked = connected_components(found).withColumnRenamed("id", "rep")
     counts = found.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))
-    groups = (classes.join(counts, "rep", "left").join(linked, "rep", "left")
-              .select("vector", F.coalesce("component", "rep").alias("component"),
-                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
-                          F.col("embedding").cast("array<double>").alias("vector")).join(groups, "vector", "left")
-    component = F.coalesce("component", "vec_id")
-    return rows.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                       component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+    return (classes.join(counts, "rep", "left").join(linked, "rep", "left")
+            .select("vector", F.coalesce("component", "rep").alias("component"),
+                    (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 BUCKETS = 1 << 18
 LENGTHS = (3, 4, 5)
@@ -91,6 +92,19 @@ def bags(texts: Sequence[str | None], letters_only: bool) -> Bags:
     return Bags(np.concatenate(ids), np.concatenate(shares), np.concatenate([[0], np.cumsum(sizes)]))
 
 
+def packed_bags(texts: Sequence[str | None], letters_only: bool) -> dict[str, list[bytes]]:
+    """The bag of each text as two binary columns, so that tasks can make bags and send them."""
+    data = bags(texts, letters_only)
+    cut = list(zip(data.first[:-1].tolist(), data.first[1:].tolist()))
+    return {"grams": [data.ids[a:b].tobytes() for a, b in cut], "shares": [data.shares[a:b].tobytes() for a, b in cut]}
+
+
+def collected_bags(rows: pd.DataFrame) -> Bags:
+    """The bags of rows that :func:`packed_bags` made."""
+    first = np.cumsum([0] + [len(g) // 4 for g in rows["grams"]])
+    return Bags(np.frombuffer(b"".join(rows["grams"]), np.int32), np.frombuffer(b"".join(rows["shares"]), np.float32), first)
+
+
 def train(data: Bags, labels: np.ndarray, texts: np.ndarray, steps: int = 300, batch: int = 64,
           least_texts: int = 4, seed: int = 5) -> np.ndarray:
     """Fit embeddings and softmax together; returns each n-gram's contribution to the log odds.
@@ -186,30 +200,15 @@ def log_loss(log_odds: np.ndarray, labels: np.ndarray) -> float:
     return float(-np.mean(np.log(np.where(labels == 1, p, 1 - p)))) if len(labels) else 0.0
 
 
-def fit(data: Bags, labels: np.ndarray, learn: np.ndarray, judge: np.ndarray, letters_only: bool) -> SubwordModel:
-    """Train on the texts ``learn`` and calibrate on the texts ``judge``.
-
-    Weights near zero are mostly chance.  How far all are moved towards zero is chosen by
-    the loss on the part that calibrates.
-    """
-    weights = train(data, labels, learn)
-    best = None
-    for cut in (0, 0.02, 0.05, 0.1, 0.2, 0.3):
-        moved = moved_towards_zero(weights, cut)
-        scores = bag_scores(moved, data)[judge]
-        slope, offset = calibrate(scores, labels[judge])
-        loss = log_loss(slope * scores + offset, labels[judge])
-        if best is None or loss < best[0]:
-            best = loss, SubwordModel(moved.astype(np.float32), slope, offset, letters_only)
-    return best[1]
-
-
-def fit_in_folds(data: Bags, labels: np.ndarray, letters_only: bool, folds: int = 5) -> SubwordModel:
+def fit_in_folds(data: Bags, labels: np.ndarray, letters_only: bool, folds: int = 5,
+                 certain: np.ndarray | None = None) -> SubwordModel:
     """Train on all texts, calibrated on scores that each text got from a model that had not seen it.
 
     With few labelled texts no part can be spared for calibration, and scores of texts
-    learned from look far too sure.  The move towards zero is chosen by the same scores.
+    learned from look far too sure.  Weights near zero are mostly chance; how far all are moved
+    towards zero is chosen by the same scores.  Only texts marked as ``certain`` calibrate.
     """
+    certain = np.ones(len(labels), bool) if certain is None else certain
     fold = np.random.default_rng(1).permutation(len(labels)) % folds
     cuts = (0, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5)
     unseen = np.zeros((len(cuts), len(labels)))
@@ -217,8 +216,9 @@ def fit_in_folds(data: Bags, labels: np.ndarray, letters_only: bool, folds: int
         weights = train(data, labels, np.flatnonzero(fold != f))
         for k, cut in enumerate(cuts):
             unseen[k, fold == f] = bag_scores(moved_towards_zero(weights, cut), data)[fold == f]
-    lines = [calibrate(scores, labels) for scores in unseen]
-    best = int(np.argmin([log_loss(a * scores + b, labels) for scores, (a, b) in zip(unseen, lines)]))
+    unseen, true = unseen[:, certain], labels[certain]
+    lines = [calibrate(scores, true) for scores in unseen]
+    best = int(np.argmin([log_loss(a * scores + b, true) for scores, (a, b) in zip(unseen, lines)]))
     weights = moved_towards_zero(train(data, labels, np.arange(len(labels))), cuts[best])
     return SubwordModel(weights.astype(np.float32), *lines[best], letters_only)
 

@@ -40,9 +40,20 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The given names, with signs added until none is a column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    return [next(n for n in (name + "_" * k for k in range(len(taken) + 1)) if n.lower() not in taken) for name in names]
+
+
 def with_row_keys(df: DataFrame, name: str) -> DataFrame:
-    """Store ``df`` with a column ``name`` that tells all its rows apart, equal ones included.
+    """Add a column ``name`` (long) that tells all rows of ``df`` apart, equal ones included.
 
-    The keys are stored with the rows, as Spark may number them differently each time.
+    That is ``doc_id`` where no row lacks or repeats it.  Else rows are numbered and stored
+    with their numbers, as Spark may number them differently each time.
     """
+    doc_id = F.col("doc_id").cast("long")
+    unclear = df.groupBy(doc_id.alias("doc_id")).count().where("doc_id is null or count > 1")
+    if unclear.isEmpty():
+        return df.withColumn(name, doc_id)
     return stored(df.withColumn(name, F.monotonically_increasing_id()), "rows")

@@ -16,12 +16,14 @@ distinct pairs, packed in buckets by the second tokenizer's id, and gets the tot
 from __future__ import annotations
 
 import hashlib
+import json
 import re
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,8 @@ MOST_WORDS = 400_000
 RUN = "run long, doc_ids array<long>, digests array<string>, figures binary, links binary, pairs binary, counts binary"
 FIGURES = ("n_a", "n_b", "n_groups", "n_links")
 _UNEVEN = re.compile(r"  |\s \s|^ | $")
+_PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""  # the usual byte-level split
+_LATIN_END = "\u0250"
 # Byte-level vocabularies write these bytes as the characters of the same number, and the
 # others, in rising order, as those from 256 on.
 _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -59,51 +63,83 @@ def sentence_pieces(model: SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(p[3:5], 16)]) if model.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
 
 
-class WordTokens:
-    """The tokens of each distinct word with the space before it, for both tokenizers.
+class ByteLevelWords:
+    """Encodes words as the given byte-level tokenizer does, in a faster library where both must agree.
+
+    They do if ids follow the order of the merges.  Letters outside the Latin ones go to the
+    tokenizer itself, as the libraries may know different versions of Unicode.
+    """
+
+    def __init__(self, model: bytes) -> None:
+        described = json.loads(model)
+        self.exact = Tokenizer.from_str(model.decode())
+        self.exact.encode_special_tokens = True
+        self.exact.no_truncation()
+        self.exact.no_padding()
+        self.pieces = byte_level_pieces(self.exact)
+        special = {token["id"] for token in described["added_tokens"]}
+        vocabulary, merges = described["model"]["vocab"], described["model"]["merges"]
+        made = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+        if made != list(range(256, 256 + len(made))) or described["normalizer"]:
+            raise ValueError("this is not a plain byte-level tokenizer whose ids follow its merges")
+        self.fast = tiktoken.Encoding("words", pat_str=_PRE_TOKENS, special_tokens={},
+                                      mergeable_ranks={p: k for k, p in enumerate(self.pieces) if k not in special})
+
+    def encode(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word."""
+        return [self.fast.encode_ordinary(w) if w.isascii() or max(w) < _LATIN_END
+                else self.exact.encode(w, add_special_tokens=False).ids for w in words]
+
+
+class WordTokens(dict):
+    """Numbers distinct words and holds the tokens of each, with the space before it, for both tokenizers.
 
     Neither joins characters over a space that ends a word, so a text's tokens are those of
     its words.  Texts with uneven spaces are encoded whole.
     """
 
     def __init__(self, byte_level: bytes, piece_model: bytes) -> None:
-        self.first, self.second = Tokenizer.from_str(byte_level.decode()), SentencePieceProcessor(model_proto=piece_model)
-        self.first.encode_special_tokens = True
-        self.first.no_truncation()
-        self.first.no_padding()
-        self.pieces = byte_level_pieces(self.first), sentence_pieces(self.second)
+        super().__init__()
+        self.first, self.second = ByteLevelWords(byte_level), SentencePieceProcessor(model_proto=piece_model)
+        self.pieces = self.first.pieces, sentence_pieces(self.second)
+        self.sizes = [np.array([len(p) for p in pieces]) for pieces in self.pieces]
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew."""
         self.clear()
-
-    def clear(self) -> None:
-        """Forget all words."""
-        self.codes: dict[str, int] = {}
-        self.ids, self.starts = (array("i"), array("i")), (array("q", [0]), array("q", [0]))
-        self.same = array("b")
-
-    def add(self, text: str) -> int:
-        """Encode a word or text and return its number."""
-        both = self.first.encode(" " + text, add_special_tokens=False).ids, self.second.encode(text)
-        raw = (" " + text).encode()
-        same = all(b"".join([pieces[k] for k in ids]) == raw for ids, pieces in zip(both, self.pieces))
-        for ids, held, starts in zip(both, self.ids, self.starts):
-            held.extend(ids if same else ())
-            starts.append(len(held))
-        self.same.append(same)
-        return len(self.same) - 1
-
-    def number(self, text: str) -> list[int]:
-        """The numbers of the parts of a text."""
-        if not text:
-            return []
-        if _UNEVEN.search(text):
-            return [self.add(text)]
-        codes, found = self.codes, []
-        for word in text.split(" "):
-            code = codes.get(word)
-            if code is None:
-                code = codes[word] = self.add(word)
-            found.append(code)
-        return found
+        self.new: list[str] = []
+        self.ids, self.starts, self.same = [np.zeros(0, np.int64)] * 2, [np.zeros(1, np.int64)] * 2, np.zeros(0, bool)
+
+    def __missing__(self, word: str) -> int:
+        self[word] = code = self._add(word)
+        return code
+
+    def _add(self, text: str) -> int:
+        self.new.append(text)
+        return len(self.same) + len(self.new) - 1
+
+    def number(self, texts: list[str]) -> list[np.ndarray]:
+        """The numbers of the parts of each text, whose tokens are known from then on."""
+        parts = [np.array([self._add(text)] if _UNEVEN.search(text) else list(map(self.__getitem__, text.split(" "))) if text
+                          else [], np.int64) for text in texts]
+        if self.new:
+            self._encode()
+        return parts
+
+    def _encode(self) -> None:
+        spaced = [" " + text for text in self.new]
+        raw, ends = [text.encode() for text in spaced], []
+        for k, found in enumerate((self.first.encode(spaced), self.second.encode(self.new, num_threads=1))):
+            ids = np.array(list(chain.from_iterable(found)), np.int64)
+            starts = np.cumsum([0] + [len(x) for x in found])
+            ends.append(np.concatenate([[0], np.cumsum(self.sizes[k][ids])])[starts])
+            self.starts[k] = np.concatenate([self.starts[k], starts[1:] + len(self.ids[k])])
+            self.ids[k] = np.concatenate([self.ids[k], ids])
+            made = b"".join([self.pieces[k][i] for i in ids.tolist()])
+            same = np.array([made[lo:hi] == text for text, lo, hi in zip(raw, ends[k].tolist(), ends[k][1:].tolist())], bool)
+            kept = same if k == 0 else kept & same
+        self.same, self.new = np.concatenate([self.same, kept]), []
 
 
 def _taken(starts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,22 +198,20 @@ def _aligned(byte_level: bytes, piece_model: bytes):
     """One row for each run of texts: figures and digests of each text, and all overlaps as pairs of ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokens(byte_level, piece_model)
-        sizes = [np.array([len(p) for p in pieces]) for pieces in words.pieces]
+        sizes = words.sizes
         second = 2 * len(sizes[0])
         names = np.array([f"{k}{mark}" for s, last in zip(sizes, "|;") for k in range(len(s)) for mark in ("," + last)], object)
         for batch in batches:
             for at, texts in text_slices(batch.column(2), 2_000_000):
-                if len(words.codes) > MOST_WORDS or len(words.ids[0]) > 10 * MOST_WORDS:
-                    words.clear()
-                parts = [np.array(words.number(text), np.int64) for text in texts.to_pylist()]
-                same = np.array(words.same, bool)
-                parts = [p if same[p].all() else p[:0] for p in parts]
+                if len(words) > MOST_WORDS or len(words.ids[0]) > 10 * MOST_WORDS:
+                    words.forget()
+                parts = [p if words.same[p].all() else p[:0] for p in words.number(texts.to_pylist())]
                 codes = np.concatenate(parts)
                 text_ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
                 ids, ends, before = [], [], []
                 for held, starts, size in zip(words.ids, words.starts, sizes):
-                    place, first = _taken(np.array(starts), codes)
-                    ids.append(np.array(held, np.int64)[place])
+                    place, first = _taken(starts, codes)
+                    ids.append(held[place])
                     ends.append(np.cumsum(size[ids[-1]]))
                     before.append(first[text_ends])
                 yield _run_row(batch.column(0)[at].as_py(), batch.column(1).slice(at, len(texts)), ids, ends, before, names, second)

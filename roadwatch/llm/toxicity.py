@@ -10,19 +10,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.llm.labelled import held_out, labelled_sample
-from roadwatch.llm.subwords import SubwordModel, bags, chance, fit_in_folds
+from roadwatch.llm.subwords import SubwordModel, chance, collected_bags, fit_in_folds, packed_bags
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 2500) -> SubwordModel | None:
+def _with_bags(rows: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"],
+                                   **packed_bags(batch["text"].to_pylist(), True)})
+    return rows.mapInArrow(run, "doc_id long, label int, grams binary, shares binary")
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 4000) -> SubwordModel | None:
     """Learn from at most ``most`` labelled documents of each class, none of them held out.
 
     Returns None unless both classes occur.
     """
-    sample, prior = labelled_sample(docs, labels, "toxic", most, ["text"])
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    sample, prior = labelled_sample(texts, labels, "toxic", most, _with_bags)
     y = sample["label"].to_numpy(np.int64)
     if len(set(y.tolist())) < 2:
         return None
-    model = fit_in_folds(bags(sample["text"], True), y, True)
+    model = fit_in_folds(collected_bags(sample), y, True)
     return model._replace(offset=model.offset + prior)
 
 
@@ -35,7 +44,7 @@ def _scorer(model: SubwordModel | None):
     return run
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, most: int = 2500) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, most: int = 4000) -> DataFrame:
     """Score every whole text for toxicity.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or

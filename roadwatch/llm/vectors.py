@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,18 +12,23 @@ from pyspark.sql import functions as F
 
 
 def usable_vectors(rows: DataFrame, vector: str = "embedding") -> DataFrame:
-    """``vec_id`` and ``vector`` (array of doubles) of the rows whose vector has a direction.
+    """``vec_id``, ``vector`` (array of doubles) and ``length`` of the rows whose vector has a direction.
 
-    Left out are vectors that are null or zero, that hold null or non-finite components,
-    or whose length differs from that of the first usable vector by id.
+    Left out are vectors that are null or zero, or that hold null or non-finite components.
     """
     values = F.col(vector).cast("array<double>")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     found = (rows.select(F.col("vec_id").cast("long").alias("vec_id"), values.alias("vector"))
              .where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)))
              .where(F.exists("vector", lambda x: x != 0)))
-    first = found.select(F.min(F.struct("vec_id", F.size("vector").alias("n")))["n"]).first()[0]
-    return found.where(F.size("vector") == F.lit(first))
+    return found.withColumn("length", F.size("vector"))
+
+
+def each_length(rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``work`` to the stored rows of each vector length, as only equally long ones compare."""
+    lengths = sorted(r["length"] for r in rows.select("length").distinct().collect()) or [0]
+    done = [work(rows.where(F.col("length") == n).drop("length")) for n in lengths]
+    return reduce(DataFrame.union, done)
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:

@@ -83,21 +83,26 @@ def _encoder(model: bytes, result: Callable[[str, str], dict], rows: int = 100):
                 columns = {name: [m[name] for m in made] for name in made[0]}
                 if "ids" in columns:
                     columns["ids"] = pa.array(columns["ids"], pa.list_(pa.int32()))
-                yield pa.record_batch({"doc_id": part.column(0), **columns})
+                others = {name: part.column(name) for name in part.schema.names[2:]}
+                yield pa.record_batch({"doc_id": part.column(0), **others, **columns})
     return run
 
 
-def encode_texts(docs: DataFrame, model: bytes, digest: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, digest: bool = False, position: str | None = None) -> DataFrame:
     """Encode every whole text and decode it again.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  ``model`` is a
     tokenizer file (JSON) whose normalizer and split drop white space.  Returns one row
-    per input row: ``doc_id``, ``n_tokens``, and either ``ids`` and ``decoded``, or with
+    per input row: ``doc_id``, the column of longs named by ``position`` if there is one,
+    ``n_tokens``, and either ``ids`` and ``decoded``, or with
     ``digest`` ``ids_sha256`` (decimal ids joined by one space) and ``decoded_sha256``.
     Null texts count as empty and have no tokens; special strings inside a text become
     their special ids; an empty table gives an empty result.
     """
     columns = "ids_sha256 string, decoded_sha256 string" if digest else "ids array<int>, decoded string"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    if position:
+        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col(position).cast("long").alias("position"))
+    placed = "position long, " if position else ""
     return texts.mapInArrow(_encoder(model, _digest if digest else _whole),
-                            f"doc_id long, n_tokens long, {columns}")
+                            f"doc_id long, {placed}n_tokens long, {columns}")

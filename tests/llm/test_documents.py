@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from roadwatch.llm.curriculum import mix_sources, mixture_sizes
@@ -140,6 +141,39 @@ def test_mixture_reaches_its_targets(docs):
     assert all(abs(taken[s] - target[s]) <= 600 for s in order)
 
 
+def test_sources_without_words_and_repeated_rows(spark):
+    rows = [(1, None, "a"), (2, "  ", "a"), (3, "x y z", "b"), (3, "x y z", "b"), (None, "one two", None)]
+    made = mixture_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string"), total=2.0, most=2.0).collect()
+    assert sorted((r.doc_id or 0, r["size"], r.taken, len(r.moments)) for r in made) == [
+        (0, 2, 4, 2), (1, 0, 0, 0), (2, 0, 0, 0), (3, 3, 6, 2), (3, 3, 6, 2)]
+
+
+def test_documents_come_when_their_source_is_due(spark):
+    rows = [(k, "word " * (1 + k % 7), f"s{k % 3}") for k in range(900)]
+    made = mixture_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string"),
+                         weights=(1, 1, 1), total=1.0, most=2.0).collect()
+    time = np.linspace(0, 1, 2001)
+    for source, (start, end) in enumerate([(1.5, 0.5), (1.0, 1.0), (0.5, 1.5)]):
+        due = np.cumsum(start + (end - start) * time) / 2001  # the schedule, integrated step by step
+        own = sorted((moment, r["size"]) for r in made if r.doc_id % 3 == source for moment in r.moments)
+        moments, sizes = np.array(own).T
+        given = (np.cumsum(sizes) - sizes / 2) / next(r.target for r in made if r.doc_id % 3 == source)
+        assert np.abs(np.interp(moments, time, due) - given).max() < 0.002
+
+
+def test_stages_keep_any_column_and_the_training_order(spark):
+    names = ["_row", "row", "_moment", "moment", "_id", "own_id", "chunk", "position", "c0"]
+    rows = [(k, f"text{k} " * 40 if k % 9 else "same words " * 30, "s") for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", *[f"doc_id as {n}" for n in names])
+    for stage in (keep_distinct, mix_sources, remove_repeats):
+        done = stage(docs)
+        assert set(docs.columns) <= set(done.columns)
+        assert all(r[n] == r.doc_id for r in done.collect() for n in names)
+    moments = {r.doc_id: r.moments for r in mixture_sizes(docs).collect()}
+    order = [r.doc_id for r in mix_sources(docs).collect()]
+    assert order == [d for _, d in sorted((m, d) for d, all_ in moments.items() for m in all_)]
+
+
 def test_mixed_documents_come_as_often_as_planned(docs):
     rows, table = docs
     plan = {r.doc_id: r.taken // r.size for r in mixture_sizes(table).collect() if r.size}

@@ -44,6 +44,14 @@ def test_nearest_are_exact(vectors):
         assert np.allclose([r.score for r in rows], near[best], atol=1e-11)
 
 
+def components(linked: np.ndarray) -> list[int]:
+    """The smallest row that each can reach."""
+    label = np.arange(len(linked))
+    while (low := np.minimum(label, np.where(linked, label, len(label)).min(axis=1))).tolist() != label.tolist():
+        label = low
+    return label.tolist()
+
+
 def test_links_reach_the_promised_recall(vectors):
     cosines, table = vectors
     linked = cosines >= 0.9
@@ -55,6 +63,17 @@ def test_links_reach_the_promised_recall(vectors):
         assert (counts <= linked.sum(axis=1)).all() and counts.sum() >= 0.9 * linked.sum()
         assert all(got[k].n_links == 0 and got[k].kept for k in range(1000, 1007))
         assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
+        assert [got[k].component_id for k in range(len(cosines))] == components(linked)
+
+
+def test_only_equally_long_vectors_compare(spark):
+    # The odd one out comes first.
+    rows = [(0, [1.0, 2.0])] + [(k, [1.0, 2.0, k / 100]) for k in range(1, 8)] + [(9, [2.0, 4.0])] + [(7, [1.0, 2.0, 0.07])] * 2
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors(table, F.lit(True), k=20).collect()}
+    assert found == {(a, b) for a, _ in rows for b, _ in rows if a != b and (a in (0, 9)) == (b in (0, 9))}
+    linked = {(r.vec_id, r.component_id) for r in link_similar(table).collect()}
+    assert linked == {(0, 0), (9, 0)} | {(k, 1) for k in range(1, 8)}
 
 
 def test_recall_near_the_threshold_holds_on_larger_tables(spark):
