@@ -12,7 +12,7 @@ from roadwatch.llm.curriculum import mix_sources
 from roadwatch.llm.near_duplicates import keep_distinct
 from roadwatch.llm.quality import keep_good
 from roadwatch.llm.repeated_passages import remove_repeats
-from roadwatch.llm.tables import read_table, stored
+from roadwatch.llm.tables import free_names, read_table, stored
 from roadwatch.llm.vocabulary import vocabulary_file
 from roadwatch.llm.word_encoding import encode_texts
 
@@ -39,8 +39,15 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode every document, and decode the ids again."""
-    return encode_texts(docs, vocabulary_file("word_bpe_49k.json"))
+    """Encode every document, and decode the ids again.
+
+    Sorting by ``position`` gives the training order.  Spark reads files in any order, so it
+    comes from the number of the stored part that a document is in and its place there.
+    """
+    place, = free_names(docs, "position")
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
+    placed = docs.withColumn(place, F.shiftleft(part, 40) + F.col("_metadata.row_index"))
+    return encode_texts(placed, vocabulary_file("word_bpe_49k.json"), position=place)
 
 
 STAGES = [
