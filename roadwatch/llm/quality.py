@@ -175,7 +175,8 @@ def co_train(docs: DataFrame, labelled: pd.DataFrame, prior: float = 0.0, rounds
     read, sure = labelled, None
     for k in range(rounds):
         certain = np.arange(len(read)) < len(labelled)
-        reader = fit_in_folds(collected_bags(read), read["label"].to_numpy(np.int64), False, 3, certain)
+        folds = 3 if k == rounds - 1 else 2  # earlier rounds only have to tell sure documents
+        reader = fit_in_folds(collected_bags(read), read["label"].to_numpy(np.int64), False, folds, certain)
         viewer = fit_page(page, truth, sure.where("label is not null") if sure else None)
         model = QualityModel(reader, viewer, *calibrate(viewer.log_odds(page), truth), prior)
         if k < rounds - 1:

@@ -105,25 +105,33 @@ def collected_bags(rows: pd.DataFrame) -> Bags:
     return Bags(np.frombuffer(b"".join(rows["grams"]), np.int32), np.frombuffer(b"".join(rows["shares"]), np.float32), first)
 
 
-def train(data: Bags, labels: np.ndarray, texts: np.ndarray, steps: int = 300, batch: int = 64,
-          least_texts: int = 4, seed: int = 5) -> np.ndarray:
-    """Fit embeddings and softmax together; returns each n-gram's contribution to the log odds.
+def known_only(data: Bags, least_texts: int = 4) -> tuple[Bags, np.ndarray]:
+    """Number the n-grams that occur in enough texts anew, and leave out the others.
 
-    ``texts`` names those to learn from.  Both classes weigh the same.  Steps follow Adagrad, so that rare n-grams
-    learn as fast as frequent ones; those in fewer than ``least_texts`` texts say nothing
-    about others and stay at zero.  The last entry is the constant term.
+    Those in few texts say nothing about others.  Returns the old numbers too.
     """
-    random = np.random.default_rng(seed)
     known = np.flatnonzero(np.bincount(data.ids, minlength=BUCKETS) >= least_texts)
     place = np.full(BUCKETS, -1, np.int32)
     place[known] = np.arange(len(known))
     ids = place[data.ids]
     kept = ids >= 0
-    ids, shares = ids[kept], data.shares[kept]
-    first = np.concatenate([[0], np.cumsum([kept[a:b].sum() for a, b in zip(data.first[:-1], data.first[1:])])])
-    vectors = random.normal(0, 0.1, (len(known), DIMENSIONS))
+    first = np.concatenate([[0], np.cumsum(kept, dtype=np.int64)])[data.first]
+    return Bags(ids[kept], data.shares[kept], first), known
+
+
+def train(data: Bags, known: int, labels: np.ndarray, texts: np.ndarray, steps: int = 300, batch: int = 64,
+          seed: int = 5) -> np.ndarray:
+    """Fit embeddings and softmax together; returns each n-gram's contribution to the log odds.
+
+    ``data`` holds n-grams numbered below ``known``, and ``texts`` names those to learn from.
+    Both classes weigh the same.  Steps follow Adagrad, so that rare n-grams learn as fast
+    as frequent ones.  The last entry is the constant term.
+    """
+    random = np.random.default_rng(seed)
+    ids, shares, first = data
+    vectors = random.normal(0, 0.1, (known, DIMENSIONS))
     softmax, constant = random.normal(0, 1, (DIMENSIONS, 2)), np.zeros(2)
-    past_vectors, past_softmax = np.full((len(known), 1), 1e-7), np.full((DIMENSIONS, 2), 1e-4)
+    past_vectors, past_softmax = np.full((known, 1), 1e-7), np.full((DIMENSIONS, 2), 1e-4)
     counts = np.maximum(1, np.bincount(labels[texts], minlength=2))
     weight = len(texts) / (2 * counts[labels])
     for _ in range(steps):
@@ -139,7 +147,7 @@ def train(data: Bags, labels: np.ndarray, texts: np.ndarray, steps: int = 300, b
         error[np.arange(len(chosen)), labels[chosen]] -= 1
         error *= weight[chosen, None] / len(chosen)
         back = error @ softmax.T
-        change = np.stack([np.bincount(grams, back[owner, d] * share, len(known))
+        change = np.stack([np.bincount(grams, back[owner, d] * share, known)
                            for d in range(DIMENSIONS)], 1)
         past_vectors += (change**2).mean(axis=1, keepdims=True)
         vectors -= 0.5 * change / np.sqrt(past_vectors)
@@ -147,10 +155,7 @@ def train(data: Bags, labels: np.ndarray, texts: np.ndarray, steps: int = 300, b
         past_softmax += step**2
         softmax -= 0.1 * step / np.sqrt(past_softmax)
         constant -= 0.5 * error.sum(axis=0)
-    weights = np.zeros(BUCKETS + 1, np.float32)
-    weights[known] = vectors @ (softmax[:, 1] - softmax[:, 0])
-    weights[-1] = constant[1] - constant[0]
-    return weights
+    return np.append(vectors @ (softmax[:, 1] - softmax[:, 0]), constant[1] - constant[0]).astype(np.float32)
 
 
 def bag_scores(weights: np.ndarray, data: Bags) -> np.ndarray:
@@ -191,7 +196,7 @@ class SubwordModel(NamedTuple):
 def moved_towards_zero(weights: np.ndarray, cut: float) -> np.ndarray:
     """Lower the size of every n-gram's weight by ``cut`` times the largest, to zero at most."""
     size = np.abs(weights[:-1])
-    return np.append(np.sign(weights[:-1]) * np.maximum(0, size - cut * size.max()), weights[-1])
+    return np.append(np.sign(weights[:-1]) * np.maximum(0, size - cut * size.max(initial=0)), weights[-1])
 
 
 def log_loss(log_odds: np.ndarray, labels: np.ndarray) -> float:
@@ -212,15 +217,18 @@ def fit_in_folds(data: Bags, labels: np.ndarray, letters_only: bool, folds: int
     fold = np.random.default_rng(1).permutation(len(labels)) % folds
     cuts = (0, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5)
     unseen = np.zeros((len(cuts), len(labels)))
+    data, known = known_only(data)
     for f in range(folds):
-        weights = train(data, labels, np.flatnonzero(fold != f))
+        weights = train(data, len(known), labels, np.flatnonzero(fold != f))
         for k, cut in enumerate(cuts):
             unseen[k, fold == f] = bag_scores(moved_towards_zero(weights, cut), data)[fold == f]
     unseen, true = unseen[:, certain], labels[certain]
     lines = [calibrate(scores, true) for scores in unseen]
     best = int(np.argmin([log_loss(a * scores + b, true) for scores, (a, b) in zip(unseen, lines)]))
-    weights = moved_towards_zero(train(data, labels, np.arange(len(labels))), cuts[best])
-    return SubwordModel(weights.astype(np.float32), *lines[best], letters_only)
+    trained = moved_towards_zero(train(data, len(known), labels, np.arange(len(labels))), cuts[best])
+    weights = np.zeros(BUCKETS + 1, np.float32)
+    weights[known], weights[-1] = trained[:-1], trained[-1]
+    return SubwordModel(weights, *lines[best], letters_only)
 
 
 def calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
