@@ -11,8 +11,7 @@ Batch plan: reports are first pre-aggregated per (vid, time, dir, seg); the
 session windows then run over those rows.  The pre-aggregation spreads a hot
 vehicle id (the shared default id) over many tasks by time, and bounds what
 the per-vehicle session step sees by the number of distinct seconds instead
-of the number of reports.  A streaming frame takes the same expressions on raw
-rows under a 60 s event-time watermark.
+of the number of reports.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.chunks import with_session_start
-from roadwatch.functions.time import EVENT_TIME, event_time, hour_of, to_seconds
+from roadwatch.functions.time import hour_of
 from roadwatch.schema import AVG_SPEED_FINE_COLUMNS
 
 FIRST_SEG = 52
@@ -152,42 +151,24 @@ def section_session_stats(
     first_seg: int = FIRST_SEG,
     last_seg: int = LAST_SEG,
     gap_s: int = GAP_S,
-    lateness_s: int = LATENESS_S,
 ) -> DataFrame:
     """One row per (vid, session) of in-section reports with every control figure.
 
     Columns include session_start/session_end (seconds), reports, time1,
-    time2, xway, dir, dist, avg_spd and the coverage flags.  On a streaming
-    frame the sessions close under a ``lateness_s`` event-time watermark that
-    every report advances, in the section or not.
+    time2, xway, dir, dist, avg_spd and the coverage flags.  Streams follow
+    sessions by ``roadwatch.streaming.revisions`` instead.
     """
     a, b = first_seg, last_seg
-    gap = f"{gap_s} seconds"
-    if reports.isStreaming:
-        df = reports.withColumn(EVENT_TIME, event_time("time")).withWatermark(
-            EVENT_TIME, f"{lateness_s} seconds"
-        )
-        # The null test keeps this filter above the watermark, so reports from
-        # outside the section still move event time forward.
-        df = df.where(_in_section(a, b) | F.col(EVENT_TIME).isNull())
-        sessions = df.groupBy(
-            "vid", F.session_window(EVENT_TIME, gap).alias("session")
-        ).agg(*_row_aggs(a, b, "directional"))
-    else:
-        per_second = (
-            reports.where(_in_section(a, b))
-            .groupBy("vid", "time", "dir", "seg")
-            .agg(*_row_aggs(a, b, "directional"))
-        )
-        sessions = with_session_start(per_second, ["vid"], gap_s).groupBy(
-            "vid", "session_start"
-        ).agg(*_merge_aggs("directional"))
-        return _derive(sessions, a, b, "directional").withColumn(
-            "session_end", F.col("last_time") + gap_s
-        )
-    out = _derive(sessions, a, b, "directional")
-    return out.withColumn("session_start", to_seconds(F.col("session.start"))).withColumn(
-        "session_end", to_seconds(F.col("session.end"))
+    per_second = (
+        reports.where(_in_section(a, b))
+        .groupBy("vid", "time", "dir", "seg")
+        .agg(*_row_aggs(a, b, "directional"))
+    )
+    sessions = with_session_start(per_second, ["vid"], gap_s).groupBy("vid", "session_start").agg(
+        *_merge_aggs("directional")
+    )
+    return _derive(sessions, a, b, "directional").withColumn(
+        "session_end", F.col("last_time") + gap_s
     )
 
 
@@ -232,7 +213,7 @@ def section_speeds(reports: DataFrame, **kw) -> DataFrame:
 def avg_speed_fines(reports: DataFrame, limit: int = LIMIT_MPH, **kw) -> DataFrame:
     """Fines for covered crossings with an average speed above ``limit`` mph.
 
-    Columns: time1, time2, vid, xway, dir, avg_spd.  Batch or streaming.
+    Columns: time1, time2, vid, xway, dir, avg_spd.
     """
     speeds = _speed_columns(section_session_stats(reports, **kw))
     return speeds.where(F.col("avg_spd") > F.lit(limit)).select(*AVG_SPEED_FINE_COLUMNS)

@@ -8,8 +8,7 @@ batch reports use; on a streaming frame they add their watermark:
 * speed fines -- stateless, every report is judged as it arrives;
 * accidents -- sliding 120 s / 30 s windows, watermark delay 0 s, so a window
   closes as soon as a newer report is past its end and refuses later ones;
-* average speed -- 30 s-gap session windows, watermark delay 60 s, filter kept
-  above the watermark so out-of-section reports advance event time.
+* average speed -- see ``revisions``, which follows sessions with a state of its own.
 
 File sinks are exactly-once: each micro-batch's files are committed in the
 sink's metadata log together with the checkpoint, so a restart neither loses
@@ -35,7 +34,6 @@ from pyspark.sql.streaming import StreamingQuery
 from roadwatch.functions.time import EVENT_TIME, event_time, to_seconds
 from roadwatch.operators import accidents as acc
 from roadwatch.operators import radar
-from roadwatch.operators import section as sec
 from roadwatch.schema import CAR_REPORT_SCHEMA, REPORT_LINE_SCHEMA, REPORT_OUTPUTS
 from roadwatch.sources import lines as lns
 
@@ -114,7 +112,8 @@ def append_parquet(df: DataFrame, folder: str, checkpoint: str, trigger: dict |
         )
 
 
-def _csv_sink(df: DataFrame, out_dir: str, report: str, checkpoint: str, trigger: dict):
+def csv_sink(df: DataFrame, out_dir: str, report: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Start a query that appends ``df`` to the CSV folder of a report, each row once."""
     folder = f"{out_dir.rstrip('/')}/{REPORT_OUTPUTS[report][0]}"
     columns = [f.name for f in REPORT_OUTPUTS[report][1].fields]
     with exact_lateness(df.sparkSession):
@@ -134,7 +133,7 @@ def start_speed_fines(
     reports: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Append every speeding report to ``out_dir``/speedfines.csv as it arrives."""
-    return _csv_sink(radar.speed_fines(reports), out_dir, "speedfines", checkpoint,
+    return csv_sink(radar.speed_fines(reports), out_dir, "speedfines", checkpoint,
                      trigger or {"availableNow": True})
 
 
@@ -143,17 +142,7 @@ def start_accidents(
     delay_s: int = acc.STREAM_DELAY_S,
 ) -> StreamingQuery:
     """Append each accident alert to ``out_dir``/accidents.csv when its window closes."""
-    return _csv_sink(acc.accidents(reports, delay_s=delay_s), out_dir, "accidents", checkpoint,
-                     trigger or {"availableNow": True})
-
-
-def start_avg_speed_fines(
-    reports: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
-    lateness_s: int = sec.LATENESS_S,
-) -> StreamingQuery:
-    """Append each average-speed fine to ``out_dir``/avgspeedfines.csv when its session closes."""
-    fines = sec.avg_speed_fines(reports, lateness_s=lateness_s)
-    return _csv_sink(fines, out_dir, "avgspeedfines", checkpoint,
+    return csv_sink(acc.accidents(reports, delay_s=delay_s), out_dir, "accidents", checkpoint,
                      trigger or {"availableNow": True})
 
 

@@ -20,10 +20,11 @@ def tick(t, seg=52, vid=900):
     return dict(time=t, vid=vid, seg=seg, pos=seg * 5280, spd=0)
 
 
-def run_batches(spark, batches, start):
+def run_batches(spark, batches, start, pauses="true"):
     source = new_work_folder(spark, "test-stream-src")
     paths.make_dirs(spark, source)
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true")
+    # Without pauses, no empty batch comes between those with reports.
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", pauses)
     query = start(sd.read_report_stream(spark, source, files_per_batch=1))
     try:
         for rows in batches:
@@ -59,11 +60,11 @@ def test_open_window_takes_out_of_order_report(spark):
     assert got == Counter([(0, 90)])
 
 
-def avg_of(spark, batches):
+def avg_of(spark, batches, pauses="true"):
     out = new_work_folder(spark, "test-avg")
     ck = new_work_folder(spark, "test-avg-ck")
     run_batches(spark, batches,
-                lambda s: sd.start_avg_speed_fines(s, out, ck, {"processingTime": "0 seconds"}))
+                lambda s: revisions.start_avg_speed_fines(s, out, ck, {"processingTime": "0 seconds"}), pauses)
     return Counter(tuple(r) for r in sinks.read_report_csv(spark, out, "avgspeedfines").collect())
 
 
@@ -84,6 +85,13 @@ def test_report_after_lateness_is_dropped(spark):
     assert got == Counter([(0, 840, 20, 0, 0, 67)])
 
 
+def test_closed_session_takes_no_report_without_a_pause(spark):
+    # Second 930 closes the session that ends at 870, in the same batch that brings a late report.
+    late = EAST_TRIP[29:] + [tick(935)]
+    got = avg_of(spark, [EAST_TRIP[:29], [tick(930)], late, [tick(5000)], [tick(5001)], [tick(5002)]], "false")
+    assert got == Counter([(0, 840, 20, 0, 0, 67)])
+
+
 def test_revised_fine_after_late_report(spark):
     out = new_work_folder(spark, "test-rev")
     ck = new_work_folder(spark, "test-rev-ck")
