@@ -46,7 +46,7 @@ def with_session_start(rows: DataFrame, keys: list[str], gap_s: int) -> DataFram
     earlier = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     last = marked.groupBy(*keys, "chunk").agg(F.max("begins").alias("last_start"))
     last = last.withColumn("carried", F.max("last_start").over(earlier)).drop("last_start")
-    here = F.max("begins").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    here = F.max("begins").over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     return (marked.withColumn("here", here).join(last, [*keys, "chunk"])
             .withColumn("session_start", F.coalesce("here", "carried"))
             .drop("chunk", "own_chunk", "begins", "here", "carried"))

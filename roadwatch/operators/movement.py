@@ -5,8 +5,8 @@ window partitioned by vehicle id -- and the shared default id 0 holds about a
 tenth of all reports, so it would land in a single task.  Each view here
 therefore first collapses the reports to one row per (vid, second) with
 mergeable aggregates (hash-partitioned on (vid, time), so a hot id spreads
-over many tasks).  Trips, gaps and U-turns are then ordered per vehicle and
-hour.  Stopped runs are ordered per vehicle, over its distinct seconds.
+over many tasks).  Everything but speed plausibility, which leaves vehicle 0 out, is
+then ordered per vehicle and hour.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.chunks import with_look_back, with_session_start
+from roadwatch.functions.time import hour_of
 from roadwatch.operators.section import MPS_TO_MPH
 
 TRIP_GAP_S = 300
@@ -111,8 +112,9 @@ def stopped_vehicle_runs(reports: DataFrame, min_reports: int = STOP_MIN_REPORTS
     Positions within one second are distinct, so a run longer than one row
     chains whole seconds: it leaves a second through its largest position and
     enters the next through its smallest.  Every second is summarised by its
-    smallest and largest position, and runs are assembled from those
-    summaries, one ordered pass per vehicle over its distinct seconds.
+    smallest and largest position, and every hour by its last second and the
+    start of its last run: a run that goes on over the hour is put together
+    from these.  No task orders more than one hour of a vehicle.
     """
     attrs = F.min(F.struct("xway", "seg", "dir")).alias("a")
     rows = reports.groupBy("vid", "time", "pos").agg(attrs)
@@ -132,14 +134,22 @@ def stopped_vehicle_runs(reports: DataFrame, min_reports: int = STOP_MIN_REPORTS
     per_second = rows.groupBy("vid", "time").agg(
         F.min(row).alias("lo"), F.max(row).alias("hi"), F.count(F.lit(1)).alias("k")
     )
-    w = Window.partitionBy("vid").orderBy("time")
-    link = F.col("lo.pos") == F.lag("hi.pos").over(w)
-    chained = per_second.withColumn("link", F.coalesce(link, F.lit(False)))
-    passes = (F.col("k") == 1) & F.col("link")
-    chained = chained.withColumn(
-        "chain",
-        F.max(F.when(~passes, F.col("time"))).over(w.rowsBetween(Window.unboundedPreceding, 0)),
-    ).withColumn("prev_chain", F.lag("chain").over(w))
+    per_second = per_second.withColumn("hour", hour_of("time"))
+    w = Window.partitionBy("vid", "hour").orderBy("time")
+    hours = Window.partitionBy("vid").orderBy("hour")
+
+    last = per_second.groupBy("vid", "hour").agg(F.max(F.struct("time", "hi.pos"))["pos"].alias("last_pos"))
+    before = last.withColumn("pos_before", F.lag("last_pos").over(hours)).drop("last_pos")
+    link = F.col("lo.pos") == F.coalesce(F.lag("hi.pos").over(w), "pos_before")
+    linked = per_second.join(before, ["vid", "hour"]).withColumn("link", F.coalesce(link, F.lit(False)))
+    linked = linked.withColumn("begins", F.when((F.col("k") > 1) | ~F.col("link"), F.col("time")))
+
+    latest = linked.groupBy("vid", "hour").agg(F.max("begins").alias("latest"))
+    carried = F.max("latest").over(hours.rowsBetween(Window.unboundedPreceding, -1))
+    latest = latest.withColumn("carried", carried).drop("latest")
+    here = F.max("begins").over(w.rangeBetween(Window.unboundedPreceding, 0))
+    chained = linked.join(latest, ["vid", "hour"]).withColumn("chain", F.coalesce(here, "carried"))
+    chained = chained.withColumn("prev_chain", F.coalesce(F.lag("chain").over(w), "carried"))
     tail = chained.select(
         "vid", "chain", "time", F.col("hi.pos").alias("pos"),
         F.struct("time", "hi.xway", "hi.seg", "hi.dir").alias("rec"),

@@ -18,6 +18,7 @@ from roadwatch.operators import movement as mov
 from roadwatch.operators import quality as qual
 from roadwatch.operators import radar
 from roadwatch.operators import section as sec
+from roadwatch.operators import tracks
 from roadwatch.operators import traffic as trf
 from roadwatch.session import new_work_folder
 from roadwatch.sources import lines as lns
@@ -172,6 +173,11 @@ def speed_plausibility_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return mov.speed_plausibility(car_reports(spark, data_dir))
 
 
+def vehicle_zero_tracks_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports of the shared vehicle id 0, parted into single units."""
+    return tracks.shared_vehicle_tracks(car_reports(spark, data_dir))
+
+
 # -- data quality ----------------------------------------------------------------
 
 
@@ -270,6 +276,15 @@ def fines_ledger_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fine_corrections_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each hourly delivery changes in the fines, from an empty store on."""
+    from roadwatch.plans import corrections
+
+    return corrections.fine_corrections(
+        spark, car_reports(spark, data_dir), new_work_folder(spark, "fine-corrections")
+    )
+
+
 def fine_evidence_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that prove each fine of a newly built ledger."""
     return enf.fine_evidence(

@@ -125,3 +125,13 @@ def test_order_and_partitioning_do_not_matter(spark, rows, parts):
     shuffled = df.repartition(parts).orderBy("pos", "time")
     assert Counter(map(tuple, acc.accidents(df).collect())) == Counter(
         map(tuple, acc.accidents(shuffled).collect()))
+
+
+def test_stops_go_on_over_several_hours(spark):
+    from roadwatch.operators.movement import stopped_vehicle_runs
+
+    stays = [dict(time=t, vid=0, pos=500) for t in range(3000, 12_000, 300)]
+    breaks = [dict(time=20_000, vid=0, pos=500), dict(time=20_000, vid=0, pos=700)]
+    after = [dict(time=t, vid=0, pos=700) for t in (30_000, 40_000, 50_000)]
+    found = stopped_vehicle_runs(reports(spark, stays + breaks + after)).collect()
+    assert sorted((r.pos, r.start_time, r.end_time, r.reports) for r in found) == [(500, 3000, 20_000, 31), (700, 20_000, 50_000, 4)]
