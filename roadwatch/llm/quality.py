@@ -34,7 +34,7 @@ def page_features(texts: Sequence[str | None], langs: Sequence[str | None],
                   sources: Sequence[str | None]) -> np.ndarray:
     """One row per document: layout measures with their squares, then language and source."""
     measures = [np.zeros((0, 4 + len(_KINDS)))]
-    for _, part in text_slices(pa.array(list(texts), pa.string())):
+    for _, part in text_slices(pa.array(list(texts), pa.string()), 100_000):
         words = split_words(part)
         hashes, first = word_hashes(words), words.first
         n = np.diff(first)

@@ -30,7 +30,7 @@ def _borders(letters_only: bool) -> np.ndarray:
 _BORDERS = {kind: _borders(kind) for kind in (True, False)}
 
 
-def text_runs(texts: Sequence[str | None], most: int = 250_000) -> Iterator[list[str]]:
+def text_runs(texts: Sequence[str | None], most: int = 60_000) -> Iterator[list[str]]:
     """Cut texts into runs of whole texts with about ``most`` characters; nulls become empty."""
     run, size = [], 0
     for text in texts:
