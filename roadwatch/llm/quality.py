@@ -15,13 +15,13 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.labelled import labelled_sample
-from roadwatch.llm.subwords import SubwordModel, calibrate, chance, collected_bags, fit_in_folds, packed_bags
+from roadwatch.llm.subwords import (
+    SubwordModel, calibrate, chance, collected_bags, fit_in_folds, packed_bags)
 from roadwatch.llm.tables import stored
 from roadwatch.llm.words import split_words, text_slices, word_hashes
 
@@ -165,25 +165,36 @@ def _some_of_each(sure: DataFrame, most: int) -> DataFrame:
     return chosen[0].union(chosen[1]).select("doc_id", F.col("seen").alias("label"))
 
 
-def co_train(docs: DataFrame, labelled: pd.DataFrame, prior: float = 0.0, rounds: int = 3, most: int = 750) -> QualityModel:
+def _content_view(rows: DataFrame, folds: int) -> SubwordModel:
+    """Fit the content view to described rows in one task: they are a bounded sample, and the driver stays free."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = pa.Table.from_batches(list(batches)).to_pandas().sort_values(["guessed", "doc_id"], ignore_index=True)
+        labels, certain = read["label"].to_numpy(np.int64), ~read["guessed"].to_numpy(bool)
+        model = fit_in_folds(collected_bags(read), labels, False, folds, certain)
+        yield pa.record_batch({"weights": [model.weights.tobytes()], "slope": [model.slope], "offset": [model.offset]})
+
+    row = rows.drop("page").repartition(1).mapInArrow(run, "weights binary, slope double, offset double").first()
+    return SubwordModel(np.frombuffer(row["weights"], np.float32), row["slope"], row["offset"], False)
+
+
+def co_train(docs: DataFrame, labelled: DataFrame, prior: float = 0.0, rounds: int = 3, most: int = 750) -> QualityModel:
     """Train both views on described rows with a label, and on all ``docs`` by each other's labels.
 
     The content view learns from at most ``most`` more documents of each class in a round.
     """
-    truth = labelled["label"].to_numpy(np.int64)
-    page = np.frombuffer(b"".join(labelled["page"]), np.float32).reshape(len(labelled), -1).astype(np.float64)
-    read, sure = labelled, None
+    own = labelled.select("doc_id", "label", "page").toPandas().sort_values("doc_id")
+    truth = own["label"].to_numpy(np.int64)
+    page = np.frombuffer(b"".join(own["page"]), np.float32).reshape(len(own), -1).astype(np.float64)
+    read, sure = labelled.withColumn("guessed", F.lit(False)), None
     for k in range(rounds):
-        certain = np.arange(len(read)) < len(labelled)
-        folds = 3 if k == rounds - 1 else 2  # earlier rounds only have to tell sure documents
-        reader = fit_in_folds(collected_bags(read), read["label"].to_numpy(np.int64), False, folds, certain)
+        reader = _content_view(read, 3 if k == rounds - 1 else 2)  # earlier rounds only have to tell sure documents
         viewer = fit_page(page, truth, sure.where("label is not null") if sure else None)
         model = QualityModel(reader, viewer, *calibrate(viewer.log_odds(page), truth), prior)
         if k < rounds - 1:
             sure = stored(_sure_rows(docs, model), "sure")
-            more = _described(docs.join(F.broadcast(_some_of_each(sure, most)), "doc_id")).toPandas()
-            more = more[~more["doc_id"].isin(labelled["doc_id"])].sort_values("doc_id")
-            read = pd.concat([labelled, more], ignore_index=True)
+            chosen = _some_of_each(sure, most).join(labelled.select("doc_id"), "doc_id", "left_anti")
+            more = _described(docs.join(F.broadcast(chosen), "doc_id")).withColumn("guessed", F.lit(True))
+            read = labelled.withColumn("guessed", F.lit(False)).union(more)
     return model
 
 
@@ -208,9 +219,14 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = 1500) -> Quali
 
     Returns None unless both classes occur.
     """
-    docs = _page_columns(docs)
-    sample, prior = labelled_sample(docs, labels, "quality", most, _described)
-    return co_train(docs, sample, prior) if sample["label"].nunique() == 2 else None
+    docs, described = _page_columns(docs), []
+
+    def describe(rows: DataFrame) -> DataFrame:
+        described.append(stored(_described(rows), "labelled"))
+        return described[0].select("doc_id", "label")
+
+    sample, prior = labelled_sample(docs, labels, "quality", most, describe)
+    return co_train(docs, described[0], prior) if sample["label"].nunique() == 2 else None
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, **sample) -> DataFrame:

@@ -100,9 +100,12 @@ def packed_bags(texts: Sequence[str | None], letters_only: bool) -> dict[str, li
 
 
 def collected_bags(rows: pd.DataFrame) -> Bags:
-    """The bags of rows that :func:`packed_bags` made."""
-    first = np.cumsum([0] + [len(g) // 4 for g in rows["grams"]])
-    return Bags(np.frombuffer(b"".join(rows["grams"]), np.int32), np.frombuffer(b"".join(rows["shares"]), np.float32), first)
+    """The bags of rows that :func:`packed_bags` made; takes the columns out, so as not to hold them twice."""
+    grams = rows.pop("grams")
+    first = np.cumsum([0] + [len(g) // 4 for g in grams])
+    ids = np.frombuffer(b"".join(grams), np.int32)
+    del grams
+    return Bags(ids, np.frombuffer(b"".join(rows.pop("shares")), np.float32), first)
 
 
 def known_only(data: Bags, least_texts: int = 4) -> tuple[Bags, np.ndarray]:
@@ -110,13 +113,16 @@ def known_only(data: Bags, least_texts: int = 4) -> tuple[Bags, np.ndarray]:
 
     Those in few texts say nothing about others.  Returns the old numbers too.
     """
-    known = np.flatnonzero(np.bincount(data.ids, minlength=BUCKETS) >= least_texts)
+    counts = np.zeros(BUCKETS, np.int64)
+    for at in range(0, len(data.ids), 1_000_000):
+        counts += np.bincount(data.ids[at : at + 1_000_000], minlength=BUCKETS)
+    known = np.flatnonzero(counts >= least_texts)
     place = np.full(BUCKETS, -1, np.int32)
     place[known] = np.arange(len(known))
     ids = place[data.ids]
-    kept = ids >= 0
-    first = np.concatenate([[0], np.cumsum(kept, dtype=np.int64)])[data.first]
-    return Bags(ids[kept], data.shares[kept], first), known
+    dropped = np.flatnonzero(ids < 0)
+    first = data.first - np.searchsorted(dropped, data.first)
+    return Bags(np.delete(ids, dropped), np.delete(data.shares, dropped), first), known
 
 
 def train(data: Bags, known: int, labels: np.ndarray, texts: np.ndarray, steps: int = 300, batch: int = 64,
