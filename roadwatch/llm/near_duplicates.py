@@ -22,7 +22,7 @@ from roadwatch.functions.components import connected_components
 from roadwatch.llm.groups import by_tile, pairs, smallest_linked, tiles, whole_tiles
 from roadwatch.llm.tables import free_names, stored, with_row_keys
 from roadwatch.llm.words import (
-    mixed, split_words, text_slices, window_hashes, word_hashes)
+    distinct, mixed, split_words, text_slices, window_hashes, word_hashes)
 
 BANDS, ROWS = 21, 6
 SAMPLES = BANDS * ROWS
@@ -47,7 +47,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     windows = window_hashes(hashes, width)
     for start, end in zip(first[:-1], first[1:]):
         if end - start >= width:
-            yield np.unique(windows[start : end - width + 1])
+            yield distinct(windows[start : end - width + 1])
         elif end > start:
             yield window_hashes(hashes[start:end], end - start)
         else:
@@ -124,7 +124,7 @@ def _links(ids: np.ndarray, kept: list[tuple[np.ndarray, np.ndarray]]) -> pa.Rec
 
 
 def shared_counts(sets: list[np.ndarray], most_cells: int = 4_000_000) -> np.ndarray:
-    """How many elements each two of the sets have in common."""
+    """How many elements each two of the sets have in common, as whole numbers in 32-bit floats."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
@@ -139,7 +139,7 @@ def shared_counts(sets: list[np.ndarray], most_cells: int = 4_000_000) -> np.nda
         held = np.zeros((len(sets), step), np.float32)
         held[owner[lo:hi], column[lo:hi] - at] = 1
         shared += held @ held.T
-    return shared.astype(np.int64)
+    return shared
 
 
 def _exact_links(width: int, percent: int):
@@ -150,9 +150,10 @@ def _exact_links(width: int, percent: int):
                 texts = rows.column("text").slice(lo, hi - lo)
                 sets = [s for _, part in text_slices(texts) for s in shingle_sets(part, width)]
                 shared, size = shared_counts(sets), np.array([len(s) for s in sets])
-                near = 100 * shared >= percent * (size[:, None] + size - shared)
-                i, j = np.nonzero(np.triu(near, 1))
-                kept.append((i + lo, j + lo))
+                for i in range(len(sets) - 1):  # by rows, as a square of 64-bit numbers takes much memory
+                    both = shared[i, i + 1 :].astype(np.int64)
+                    j = np.flatnonzero(100 * both >= percent * (size[i] + size[i + 1 :] - both))
+                    kept.append((np.full(len(j), i + lo), j + i + 1 + lo))
             yield _links(ids, kept)
     return run
 

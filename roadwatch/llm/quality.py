@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,11 +24,11 @@ from roadwatch.llm.labelled import labelled_sample
 from roadwatch.llm.subwords import (
     SubwordModel, calibrate, chance, collected_bags, fit_in_folds, packed_bags)
 from roadwatch.llm.tables import stored
-from roadwatch.llm.words import split_words, text_slices, word_hashes
+from roadwatch.llm.words import distinct, split_words, text_slices, word_hashes
 
 SURE = 3.0  # log odds from which a view's label counts as sure
-_KINDS = [lambda b: (b >= 65) & (b <= 90), lambda b: (b >= 48) & (b <= 57), lambda b: b == 10,
-          lambda b: (b > 32) & (b < 48) | (b > 57) & (b < 65) | (b > 90) & (b < 97) | (b > 122) & (b < 127)]
+_KINDS = [np.array([b for b in range(127) if test(chr(b))]) for test in (
+    str.isupper, str.isdigit, "\n".__eq__, lambda c: c > " " and not c.isalnum())]
 
 
 def page_features(texts: Sequence[str | None], langs: Sequence[str | None],
@@ -38,11 +39,11 @@ def page_features(texts: Sequence[str | None], langs: Sequence[str | None],
         words = split_words(part)
         hashes, first = word_hashes(words), words.first
         n = np.diff(first)
-        own = np.array([len(np.unique(hashes[a:b])) for a, b in zip(first[:-1], first[1:])])
-        ends = np.cumsum([0] + [len(t.as_py().encode()) for t in part])
+        own = np.array([len(distinct(hashes[a:b])) for a, b in zip(first[:-1], first[1:])])
+        ends = np.cumsum([0, *pc.binary_length(part).to_pylist()])
         length = np.diff(ends)
-        shares = [np.diff(np.concatenate([[0], np.cumsum(kind(words.data))])[ends]) / np.maximum(1, length)
-                  for kind in _KINDS]
+        counts = np.stack([np.bincount(words.data[a:b], minlength=256) for a, b in zip(ends[:-1], ends[1:])])
+        shares = [counts[:, kind].sum(axis=1) / np.maximum(1, length) for kind in _KINDS]
         measures.append(np.stack([np.log1p(length), np.log1p(n), length / np.maximum(1, n) / 10,
                                   np.log1p(own) / np.log1p(np.maximum(1, n)), *shares], 1))
     measures = np.concatenate(measures)
@@ -65,6 +66,15 @@ class PageModel(NamedTuple):
         return (features - self.center) / self.spread @ self.weights
 
 
+def _views(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[tuple[pa.RecordBatch, list[list[str | None]]]]:
+    """Small batches with their texts, languages and sources as lists, so that few texts are held as strings at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            piece = batch.slice(at, rows)
+            yield piece, [piece[c].to_pylist() if c in piece.schema.names else [None] * piece.num_rows
+                          for c in ("text", "lang", "source")]
+
+
 def _added_up(rows: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """The sum of ``part(features, labels)`` over all stored rows, ``size`` numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,8 +144,7 @@ class QualityModel(NamedTuple):
 def _described(rows: DataFrame) -> DataFrame:
     """What both views learn from: the bag and the page features of each labelled row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [batch[c].to_pylist() for c in ("text", "lang", "source")]
+        for batch, columns in _views(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"], **packed_bags(columns[0], False),
                                    "page": [x.tobytes() for x in page_features(*columns).astype(np.float32)]})
     return rows.mapInArrow(run, "doc_id long, label int, grams binary, shares binary, page binary")
@@ -144,8 +153,7 @@ def _described(rows: DataFrame) -> DataFrame:
 def _sure_rows(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The documents that a view is sure about: ``label`` by the content, ``seen`` by the page view."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [batch[c].to_pylist() for c in ("text", "lang", "source")]
+        for batch, columns in _views(batches):
             page = page_features(*columns)
             odds = model.content.log_odds(columns[0]), model.slope * model.page.log_odds(page) + model.offset
             said = [pa.array((x > 0).astype(np.int32), mask=np.abs(x) < SURE) for x in odds]
@@ -200,8 +208,7 @@ def co_train(docs: DataFrame, labelled: DataFrame, prior: float = 0.0, rounds: i
 
 def _scorer(model: QualityModel | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [batch.column(k).to_pylist() for k in (1, 2, 3)]
+        for batch, columns in _views(batches):
             content, page = model.log_odds(*columns) if model else np.full((2, batch.num_rows), 30.0)
             yield pa.record_batch({"doc_id": batch.column(0), "content_score": chance(content),
                                    "page_score": chance(page), "score": chance((content + page) / 2)})
@@ -247,10 +254,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, **
 
 def _filter(model: QualityModel, threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = batch.schema.names
-            columns = [batch.column(c).to_pylist() if c in names else [None] * batch.num_rows
-                       for c in ("text", "lang", "source")]
+        for batch, columns in _views(batches):
             content, page = model.log_odds(*columns)
             yield batch.filter(pa.array(chance((content + page) / 2) >= threshold))
     return run

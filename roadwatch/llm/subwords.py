@@ -174,14 +174,13 @@ def text_scores(weights: np.ndarray, texts: Sequence[str | None], letters_only:
     """The log odds of each whole text; a text without n-grams gets the constant term."""
     made = [np.zeros(0)]
     for run in text_runs(texts):
-        starts = _text_starts(run)
-        total, count = np.zeros(len(run)), np.zeros(len(run))
+        ends = _text_starts(run)
+        sums, counts = np.zeros(ends[-1] + 1), np.zeros(ends[-1] + 1, np.int64)
         for buckets, whole in subwords(run, letters_only):
-            sums = np.concatenate([[0], np.cumsum(np.where(whole, weights[buckets], 0), dtype=np.float64)])
-            whole = np.concatenate([[0], np.cumsum(whole)])
-            ends = np.minimum(starts, len(buckets))
-            total += np.diff(sums[ends])
-            count += np.diff(whole[ends])
+            # The n-grams that start at a character lie in its text, so all lengths share one running sum.
+            sums[1 : len(buckets) + 1] += weights[buckets] * whole
+            counts[1 : len(buckets) + 1] += whole
+        total, count = np.diff(np.cumsum(sums)[ends]), np.diff(np.cumsum(counts)[ends])
         made.append(total / (count + PADDING) + weights[-1])
     return np.concatenate(made)
 

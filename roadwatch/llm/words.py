@@ -78,6 +78,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; sorting first is faster here than numpy's own way."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def _power_table(length: int, inverse: bool) -> np.ndarray:
     table = _powers[inverse]
     if len(table) < length:
