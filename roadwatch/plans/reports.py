@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.operators import accidents as acc
+from roadwatch.operators import companions
 from roadwatch.operators import enforcement as enf
 from roadwatch.operators import jams
 from roadwatch.operators import movement as mov
 from roadwatch.operators import quality as qual
 from roadwatch.operators import radar
 from roadwatch.operators import section as sec
+from roadwatch.operators import shifts
 from roadwatch.operators import tracks
 from roadwatch.operators import traffic as trf
 from roadwatch.session import new_work_folder
@@ -178,6 +180,16 @@ def vehicle_zero_tracks_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.shared_vehicle_tracks(car_reports(spark, data_dir))
 
 
+def vehicles_together_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of vehicles that are in the same places at the same times for most of their way."""
+    return companions.vehicles_together(car_reports(spark, data_dir))
+
+
+def speed_shifts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road segments whose normal speed has changed, and when."""
+    return shifts.speed_shifts(car_reports(spark, data_dir))
+
+
 # -- data quality ----------------------------------------------------------------
 
 
