@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.llm.labelled import labelled_sample
 from roadwatch.llm.subwords import (
-    SubwordModel, calibrate, chance, collected_bags, fit_in_folds, packed_bags)
+    SubwordModel, bags_in, calibrate, chance, fit_in_folds, packed_bags)
 from roadwatch.llm.tables import stored
 from roadwatch.llm.words import distinct, split_words, text_slices, word_hashes
 
@@ -176,12 +176,14 @@ def _some_of_each(sure: DataFrame, most: int) -> DataFrame:
 def _content_view(rows: DataFrame, folds: int) -> SubwordModel:
     """Fit the content view to described rows in one task: they are a bounded sample, and the driver stays free."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = pa.Table.from_batches(list(batches)).to_pandas().sort_values(["guessed", "doc_id"], ignore_index=True)
-        labels, certain = read["label"].to_numpy(np.int64), ~read["guessed"].to_numpy(bool)
-        model = fit_in_folds(collected_bags(read), labels, False, folds, certain)
+        read = pa.Table.from_batches(batches)
+        labels, certain = read["label"].to_numpy().astype(np.int64), ~read["guessed"].to_numpy()
+        data = [bags_in(read)]
+        del read
+        model = fit_in_folds(data.pop(), labels, False, folds, certain)  # the bags are held once
         yield pa.record_batch({"weights": [model.weights.tobytes()], "slope": [model.slope], "offset": [model.offset]})
 
-    row = rows.drop("page").repartition(1).mapInArrow(run, "weights binary, slope double, offset double").first()
+    row = rows.drop("page").repartition(1).sortWithinPartitions("guessed", "doc_id").mapInArrow(run, "weights binary, slope double, offset double").first()
     return SubwordModel(np.frombuffer(row["weights"], np.float32), row["slope"], row["offset"], False)
 
 

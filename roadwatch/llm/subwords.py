@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BUCKETS = 1 << 18
 LENGTHS = (3, 4, 5)
@@ -108,6 +110,22 @@ def collected_bags(rows: pd.DataFrame) -> Bags:
     return Bags(ids, np.frombuffer(b"".join(rows.pop("shares")), np.float32), first)
 
 
+def bags_in(rows: pa.Table) -> Bags:
+    """The bags in the columns that :func:`packed_bags` made, without a Python object for each."""
+    sizes = np.concatenate([c.to_numpy(zero_copy_only=False) for c in pc.binary_length(rows["grams"]).chunks])
+
+    def joined(column: str, kind: type) -> np.ndarray:
+        out, at = np.empty(int(sizes.sum()) // 4, kind), 0
+        for chunk in rows[column].chunks:
+            start, end = np.frombuffer(chunk.buffers()[1], np.int32)[[chunk.offset, chunk.offset + len(chunk)]]
+            part = np.frombuffer(chunk.buffers()[2], np.uint8)[start:end].view(kind)
+            out[at : at + len(part)] = part
+            at += len(part)
+        return out
+
+    return Bags(joined("grams", np.int32), joined("shares", np.float32), np.concatenate([[0], np.cumsum(sizes.astype(np.int64) // 4)]))
+
+
 def known_only(data: Bags, least_texts: int = 4) -> tuple[Bags, np.ndarray]:
     """Number the n-grams that occur in enough texts anew, and leave out the others.
 
