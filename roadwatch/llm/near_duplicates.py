@@ -28,6 +28,7 @@ BANDS, ROWS = 21, 6
 SAMPLES = BANDS * ROWS
 SKETCH_WORDS = 4
 MOST_ROWS = 1500  # texts compared at a time, however short they are
+MOST_SENT = 4_000_000  # ids that every executor may be sent, some hundred MB
 SKETCH_BITS = 64 * SKETCH_WORDS
 
 _RANDOM = np.random.default_rng(1_997)
@@ -189,9 +190,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block: i
     families = connected_components(maybe).withColumnsRenamed({"id": "rep", "component": "family"})
     weight = F.greatest("n_shingles", F.lit(block_shingles // MOST_ROWS)).alias("weight")
     families = stored(families.join(heads.select("rep", weight), "rep"), "families")
-    # Stored first, so that Spark knows the size of this side and moves no text where it is small.
-    members = stored(tiles(families, "family", "rep", block_shingles, "weight").select("family", "tile", "rep"), "members")
-    texts = members.join(docs.withColumnRenamed("doc_id", "rep"), "rep").select("family", "tile", "rep", "text")
+    members = tiles(families, "family", "rep", block_shingles, "weight").select("family", "tile", "rep")
+    texts = docs.withColumnRenamed("doc_id", "rep")
+    if families.count() <= MOST_SENT:  # the others need not move to be left out
+        texts = texts.join(F.broadcast(families.select("rep")), "rep", "left_semi")
+    texts = members.join(texts, "rep").select("family", "tile", "rep", "text")
     links = by_tile(texts, "family").mapInArrow(_exact_links(width, percent), "a long, b long")
     linked = connected_components(links).withColumnRenamed("id", "rep")
 
