@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.operators import accidents as acc
+from roadwatch.operators import ahead
 from roadwatch.operators import companions
 from roadwatch.operators import enforcement as enf
 from roadwatch.operators import jams
@@ -225,6 +226,11 @@ def shared_vehicle_ids_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return qual.shared_vehicle_ids(car_reports(spark, data_dir))
 
 
+def stopped_vehicle_ahead_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest stopped vehicle ahead of each report."""
+    return ahead.stopped_vehicle_ahead(car_reports(spark, data_dir))
+
+
 # -- raw report lines ------------------------------------------------------------
 
 
@@ -297,6 +303,33 @@ def fine_corrections_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vehicle_zero_fines_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fines of the units that share vehicle id 0, entered in a new, empty ledger."""
+    from roadwatch.plans import shared_fines
+
+    return shared_fines.fine_shared_vehicle(
+        spark, car_reports(spark, data_dir), new_work_folder(spark, "shared-fines")
+    )
+
+
+def any_period_traffic_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summaries of all hourly deliveries in a new store, and the traffic of every period from them."""
+    from roadwatch.plans import periods
+
+    return periods.any_period_traffic(
+        spark, car_reports(spark, data_dir), new_work_folder(spark, "traffic-summaries")
+    )
+
+
+def repair_rejected_lines_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair what can be repaired of the rejected lines, into a new table of reports."""
+    from roadwatch.plans import repairs
+
+    table = new_work_folder(spark, "repaired-lines")
+    repairs.repair_rejected_lines(spark, report_lines(spark, data_dir), table)
+    return repairs.recovered_reports(spark, table)
+
+
 def fine_evidence_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that prove each fine of a newly built ledger."""
     return enf.fine_evidence(
