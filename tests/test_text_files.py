@@ -29,7 +29,8 @@ def test_line_numbers_survive_file_splits(spark):
     _write(folder, "b.csv", lines[:10])
     spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
     try:
-        got = read_report_text(spark, folder).collect()
+        rows = read_report_text(spark, folder)
+        got = rows.collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     by_file = {}
@@ -38,6 +39,7 @@ def test_line_numbers_survive_file_splits(spark):
     assert by_file["a.csv"] == {i + 1: line for i, line in enumerate(lines)}
     assert by_file["b.csv"] == {i + 1: line for i, line in enumerate(lines[:10])}
     assert len({r.line_id for r in got}) == len(got)
+    assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()  # no text moves
 
 
 def test_classic_job_on_text_files(spark):
