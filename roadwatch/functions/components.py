@@ -18,21 +18,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass moves every id to its lowest neighbour and keeps only the links
     between different targets, so the graph shrinks.  Low is judged by a hash that
     is different for every long: in the order of the ids themselves, a chain of
-    rising ids would lose only one link a pass.
+    rising ids would lose only one link a pass.  The moves are then followed from the
+    last pass to the first.  Tables as large as the graph are merged, not broadcast:
+    hashes take little room in a file and much in the memory of the driver.
     """
     links = stored(links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b").distinct(), "links")
     ids = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
-    labels = ids.select("id", F.xxhash64("id").alias("place"))
     links = links.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
+    moves = []
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
         nearest = both.groupBy("a").agg(F.min("b").alias("b"))
         move = stored(nearest.select(F.col("a").alias("place"), F.least("a", "b").alias("to")), "moves")
-        labels = labels.join(move, "place", "left").select("id", F.coalesce("to", "place").alias("place"))
-        left = move.select(F.col("place").alias("a"), F.col("to").alias("to_a"))
-        right = move.select(F.col("place").alias("b"), F.col("to").alias("to_b"))
+        moves.append(move)
+        left = move.select(F.col("place").alias("a"), F.col("to").alias("to_a")).hint("merge")
+        right = move.select(F.col("place").alias("b"), F.col("to").alias("to_b")).hint("merge")
         moved = links.join(left, "a").join(right, "b").where("to_a <> to_b")
         links = stored(moved.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct(), "links")
-    labels = stored(labels, "labels")
-    smallest = labels.groupBy("place").agg(F.min("id").alias("component"))
-    return labels.join(smallest, "place").select("id", "component")
+    if not moves:
+        return ids.select("id", F.col("id").alias("component"))
+    ends = moves.pop().withColumnRenamed("to", "end")
+    while moves:
+        later = ends.withColumnRenamed("place", "to").hint("merge")
+        ends = stored(moves.pop().join(later, "to", "left").select("place", F.coalesce("end", "to").alias("end")), "ends")
+    labels = stored(ids.withColumn("place", F.xxhash64("id")).join(ends.hint("merge"), "place").select("id", "end"), "labels")
+    smallest = labels.groupBy("end").agg(F.min("id").alias("component"))
+    return labels.join(smallest.hint("merge"), "end").select("id", "component")

@@ -59,3 +59,9 @@ def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(100, 400)] + [(7, 7), (9, 8), (8, 9), (9, 8)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {k: 100 for k in range(100, 401)} | {8: 8, 9: 8}
+
+
+def test_components_leave_the_driver_free(spark):
+    found = connected_components(spark.range(1, 60).selectExpr("id AS a", "id + 1 AS b"))
+    assert {r.component for r in found.collect()} == {1}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
