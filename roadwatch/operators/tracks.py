@@ -6,6 +6,7 @@ report prefers one successor and one predecessor, and two that prefer each other
 
 Where a unit can have been a few seconds earlier follows from its speed to within some
 hundred metres, so candidates are found by an equality join on time and stretches of road.
+Joins merge sorted rows: a table of reports is small as a file, but not in the driver's memory.
 """
 
 from __future__ import annotations
@@ -38,18 +39,18 @@ def _candidates(rows: DataFrame) -> DataFrame:
     steps = F.explode(F.array(*[F.lit(s) for s in STEPS_S])).alias("seconds")
     first = rows.select("xway", "dir", *[F.col(c).alias(f"{c}_a") for c in ("id", "time", "pos", "spd")])
     second = rows.select("xway", "dir", *[F.col(c).alias(f"{c}_b") for c in ("id", "time", "pos", "spd")])
-    stretch = floor_div("pos", STRETCH).cast("long")
 
     # A second report with a speed tells where the first one was, and the other way round.
     looking_back = rows.where("spd is not null").select("*", steps).select(
         "xway", "dir", (F.col("time") - F.col("seconds")).alias("time_a"), F.col("id").alias("id_b"), F.col("time").alias("time_b"),
         F.col("pos").alias("pos_b"), F.col("spd").alias("spd_b"), F.explode(_stretches(F.col("spd"), F.col("seconds"), False)).alias("stretch"))
-    found = looking_back.join(first.withColumn("stretch", floor_div("pos_a", STRETCH).cast("long")), ["xway", "dir", "time_a", "stretch"])
+    found = looking_back.join(first.withColumn("stretch", floor_div("pos_a", STRETCH).cast("long")).hint("merge"),
+                              ["xway", "dir", "time_a", "stretch"])
     looking_ahead = rows.where("spd is not null").select("*", steps).select(
         "xway", "dir", (F.col("time") + F.col("seconds")).alias("time_b"), F.col("id").alias("id_a"), F.col("time").alias("time_a"),
         F.col("pos").alias("pos_a"), F.col("spd").alias("spd_a"), F.explode(_stretches(F.col("spd"), F.col("seconds"), True)).alias("stretch"))
     silent = second.where("spd_b is null").withColumn("stretch", floor_div("pos_b", STRETCH).cast("long"))
-    found = found.unionByName(looking_ahead.join(silent, ["xway", "dir", "time_b", "stretch"]))
+    found = found.unionByName(looking_ahead.join(silent.hint("merge"), ["xway", "dir", "time_b", "stretch"]))
 
     seconds = F.col("time_b") - F.col("time_a")
     metres = (F.col("pos_b") - F.col("pos_a")) * F.when(F.col("dir") == 0, 1).otherwise(-1)
@@ -72,9 +73,9 @@ def shared_vehicle_tracks(reports: DataFrame, vid: int = SHARED_VID) -> DataFram
     pairs = stored(_candidates(rows), "followers")
     after = pairs.groupBy("id_a").agg(F.min(F.struct("seconds", "misfit", "pos_b", "id_b"))["id_b"].alias("id_b"))
     before = pairs.groupBy("id_b").agg(F.min(F.struct("seconds", "misfit", "pos_a", "id_a"))["id_a"].alias("id_a"))
-    links = after.join(before, ["id_a", "id_b"]).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-    tracks = stored(rows.join(connected_components(links), "id", "left").withColumn("track", F.coalesce("component", "id")), "tracks")
+    links = after.join(before.hint("merge"), ["id_a", "id_b"]).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    tracks = stored(rows.join(connected_components(links).hint("merge"), "id", "left").withColumn("track", F.coalesce("component", "id")), "tracks")
     starts = tracks.groupBy("track").agg(F.min(F.struct("time", "pos")).alias("start"))
-    return tracks.join(starts, "track").select(
+    return tracks.join(starts.hint("merge"), "track").select(
         "xway", "dir", F.col("start.time").alias("start_time"), F.col("start.pos").alias("start_pos"),
         "time", "pos", "seg", "spd", "lane", "recv_time")

@@ -58,3 +58,9 @@ def test_known_vehicles_are_found_again(spark):
     known = reports(spark, [r for car in cars for r in car])
     tracks = shared_vehicle_tracks(known.withColumn("vid", F.lit(0))).groupBy("dir", "start_time", "start_pos").count()
     assert sorted(map(tuple, tracks.collect())) == sorted((c[0]["dir"], c[0]["time"], c[0]["pos"], 20) for c in cars)
+
+
+def test_tracks_leave_the_driver_free(spark):
+    tracks = shared_vehicle_tracks(reports(spark, trip(0, 0, 9000, 750, 20, spd=56)))
+    assert tracks.count() == 20
+    assert "Broadcast" not in tracks._jdf.queryExecution().executedPlan().toString()
