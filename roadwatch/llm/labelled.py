@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.llm.subwords import SubwordModel, bags_in, fit_in_folds
+
 
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept for testing: a quarter of all, by the checksum of its id."""
@@ -36,3 +40,22 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int,
     if not all(totals.get(c) and counts.get(c) for c in (0, 1)):
         return sample, 0.0
     return sample, math.log(totals[1] / totals[0]) - math.log(counts[1] / counts[0])
+
+
+def fit_in_a_task(rows: DataFrame, letters_only: bool, folds: int = 5) -> SubwordModel:
+    """Fit a subword model to described rows in one task: they are a bounded sample, and the driver stays free.
+
+    ``rows`` has ``doc_id``, ``label``, the bag in ``grams`` and ``shares``, and ``guessed``:
+    whether the label is a guess, which does not calibrate.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = pa.Table.from_batches(batches)
+        labels, certain = read["label"].to_numpy().astype(np.int64), ~read["guessed"].to_numpy()
+        data = [bags_in(read)]
+        del read
+        model = fit_in_folds(data.pop(), labels, letters_only, folds, certain)  # the bags are held once
+        yield pa.record_batch({"weights": [model.weights.tobytes()], "slope": [model.slope], "offset": [model.offset]})
+
+    rows = rows.select("doc_id", "label", "grams", "shares", "guessed").repartition(1).sortWithinPartitions("guessed", "doc_id")
+    row = rows.mapInArrow(run, "weights binary, slope double, offset double").first()
+    return SubwordModel(np.frombuffer(row["weights"], np.float32), row["slope"], row["offset"], letters_only)

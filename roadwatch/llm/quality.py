@@ -20,9 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.llm.labelled import labelled_sample
-from roadwatch.llm.subwords import (
-    SubwordModel, bags_in, calibrate, chance, fit_in_folds, packed_bags)
+from roadwatch.llm.labelled import fit_in_a_task, labelled_sample
+from roadwatch.llm.subwords import SubwordModel, calibrate, chance, packed_bags
 from roadwatch.llm.tables import stored
 from roadwatch.llm.words import distinct, split_words, text_slices, word_hashes
 
@@ -173,20 +172,6 @@ def _some_of_each(sure: DataFrame, most: int) -> DataFrame:
     return chosen[0].union(chosen[1]).select("doc_id", F.col("seen").alias("label"))
 
 
-def _content_view(rows: DataFrame, folds: int) -> SubwordModel:
-    """Fit the content view to described rows in one task: they are a bounded sample, and the driver stays free."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = pa.Table.from_batches(batches)
-        labels, certain = read["label"].to_numpy().astype(np.int64), ~read["guessed"].to_numpy()
-        data = [bags_in(read)]
-        del read
-        model = fit_in_folds(data.pop(), labels, False, folds, certain)  # the bags are held once
-        yield pa.record_batch({"weights": [model.weights.tobytes()], "slope": [model.slope], "offset": [model.offset]})
-
-    row = rows.drop("page").repartition(1).sortWithinPartitions("guessed", "doc_id").mapInArrow(run, "weights binary, slope double, offset double").first()
-    return SubwordModel(np.frombuffer(row["weights"], np.float32), row["slope"], row["offset"], False)
-
-
 def co_train(docs: DataFrame, labelled: DataFrame, prior: float = 0.0, rounds: int = 3, most: int = 750) -> QualityModel:
     """Train both views on described rows with a label, and on all ``docs`` by each other's labels.
 
@@ -197,7 +182,7 @@ def co_train(docs: DataFrame, labelled: DataFrame, prior: float = 0.0, rounds: i
     page = np.frombuffer(b"".join(own["page"]), np.float32).reshape(len(own), -1).astype(np.float64)
     read, sure = labelled.withColumn("guessed", F.lit(False)), None
     for k in range(rounds):
-        reader = _content_view(read, 3 if k == rounds - 1 else 2)  # earlier rounds only have to tell sure documents
+        reader = fit_in_a_task(read, False, 3 if k == rounds - 1 else 2)  # earlier rounds only have to tell sure documents
         viewer = fit_page(page, truth, sure.where("label is not null") if sure else None)
         model = QualityModel(reader, viewer, *calibrate(viewer.log_odds(page), truth), prior)
         if k < rounds - 1:

@@ -12,7 +12,6 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -101,15 +100,6 @@ def packed_bags(texts: Sequence[str | None], letters_only: bool) -> dict[str, li
     return {"grams": [data.ids[a:b].tobytes() for a, b in cut], "shares": [data.shares[a:b].tobytes() for a, b in cut]}
 
 
-def collected_bags(rows: pd.DataFrame) -> Bags:
-    """The bags of rows that :func:`packed_bags` made; takes the columns out, so as not to hold them twice."""
-    grams = rows.pop("grams")
-    first = np.cumsum([0] + [len(g) // 4 for g in grams])
-    ids = np.frombuffer(b"".join(grams), np.int32)
-    del grams
-    return Bags(ids, np.frombuffer(b"".join(rows.pop("shares")), np.float32), first)
-
-
 def bags_in(rows: pa.Table) -> Bags:
     """The bags in the columns that :func:`packed_bags` made, without a Python object for each."""
     sizes = np.concatenate([c.to_numpy(zero_copy_only=False) for c in pc.binary_length(rows["grams"]).chunks])

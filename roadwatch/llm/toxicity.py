@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.labelled import held_out, labelled_sample
-from roadwatch.llm.subwords import SubwordModel, chance, collected_bags, fit_in_folds, packed_bags
+from roadwatch.llm.labelled import fit_in_a_task, held_out, labelled_sample
+from roadwatch.llm.subwords import SubwordModel, chance, packed_bags
+from roadwatch.llm.tables import stored
 
 
 def _with_bags(rows: DataFrame) -> DataFrame:
@@ -27,11 +28,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 4000) -> Subw
     Returns None unless both classes occur.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sample, prior = labelled_sample(texts, labels, "toxic", most, _with_bags)
-    y = sample["label"].to_numpy(np.int64)
-    if len(set(y.tolist())) < 2:
+    described = []
+
+    def describe(rows: DataFrame) -> DataFrame:
+        described.append(stored(_with_bags(rows), "labelled"))
+        return described[0].select("doc_id", "label")
+
+    sample, prior = labelled_sample(texts, labels, "toxic", most, describe)
+    if sample["label"].nunique() < 2:
         return None
-    model = fit_in_folds(collected_bags(sample), y, True)
+    model = fit_in_a_task(described[0].withColumn("guessed", F.lit(False)), True)
     return model._replace(offset=model.offset + prior)
 
 

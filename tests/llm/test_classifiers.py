@@ -6,8 +6,9 @@ import random
 
 import pytest
 
+from roadwatch.llm import subwords
 from roadwatch.llm.quality import keep_good, score_quality
-from roadwatch.llm.toxicity import score_toxicity
+from roadwatch.llm.toxicity import score_toxicity, train_toxicity
 
 INSULTS = ["blockhead", "nitwit", "scoundrel", "dimwit"]  # stand in for toxic words
 
@@ -37,6 +38,14 @@ def test_toxicity_of_unseen_documents(tables):
     assert sum(r.predicted == (r.doc_id % 4 == 0) for r in unseen) >= 0.9 * len(unseen)
 
 
+def test_toxicity_is_learned_in_a_task(tables, monkeypatch):
+    def in_the_driver(*_, **__):
+        raise AssertionError("n-grams of the sample are in the driver")
+
+    monkeypatch.setattr(subwords, "train", in_the_driver)  # tasks import the module anew
+    assert train_toxicity(*tables).slope > 0
+
+
 def test_quality_of_unseen_documents(tables):
     scored = {r.doc_id: r.kept for r in score_quality(*tables).collect()}
     assert sum(scored[k] == (k % 5 != 0) for k in range(900)) >= 0.97 * 900
