@@ -145,3 +145,32 @@ def test_report_folder_is_followed_to_all_outputs(spark):
     assert [r.time for r in sinks.read_report_csv(spark, out, "speedfines").collect()] == [30]
     assert [r.time1 for r in sinks.read_report_csv(spark, out, "accidents").collect()] == [0]
     assert sinks.read_report_csv(spark, out, "avgspeedfines").count() == 0
+
+
+def test_vehicles_are_followed_in_few_groups(spark):
+    """Sessions of many vehicles cost one call for each group, and still do not mix."""
+    from roadwatch.streaming.revisions import GROUPS, _revise
+
+    class State:  # a group's state, without a stream
+        exists = False
+
+        def getCurrentWatermarkMs(self):
+            return 0
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+        def setTimeoutTimestamp(self, ms):
+            self.wake = ms
+
+    import json
+
+    import pandas as pd
+
+    rows = pd.DataFrame([(30 * k, vid, 0, 0, 52 + k, 5280 * (52 + k)) for vid in range(5) for k in range(5)],
+                        columns=["time", "vid", "xway", "dir", "seg", "pos"])
+    state = State()
+    assert list(_revise(52, 56, 30, 60, 60, True)((0,), iter([rows]), state)) == []
+    followed = json.loads(state.get[0])
+    assert sorted(followed) == list("01234") and all(len(s) == 1 and s[0]["last"] == 120 for s in followed.values())
+    assert GROUPS < 1000
