@@ -135,3 +135,19 @@ def test_stops_go_on_over_several_hours(spark):
     after = [dict(time=t, vid=0, pos=700) for t in (30_000, 40_000, 50_000)]
     found = stopped_vehicle_runs(reports(spark, stays + breaks + after)).collect()
     assert sorted((r.pos, r.start_time, r.end_time, r.reports) for r in found) == [(500, 3000, 20_000, 31), (700, 20_000, 50_000, 4)]
+
+
+def test_window_counts_move_reports_once(spark, capsys):
+    from roadwatch.operators.accidents import sliding_window_counts
+
+    found = sliding_window_counts(reports(spark, [dict(vid=1, time=t) for t in (0, 100, 130)]))
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    assert sorted((r.window_start, r.reports) for r in found.collect())[-3:] == [(60, 2), (90, 2), (120, 1)]
+
+
+def test_more_reports_are_dealt_to_more_tasks(spark):
+    from roadwatch.functions.chunks import dealt
+
+    assert [dealt(spark.range(n), ["id"], n, 100).rdd.getNumPartitions() for n in (0, 100, 1001)] == [1, 1, 11]
