@@ -14,15 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.functions.chunks import with_look_back, with_session_start
+from roadwatch.functions.chunks import dealt, with_look_back, with_session_start
 from roadwatch.functions.time import hour_of
 from roadwatch.operators.section import MPS_TO_MPH
+from roadwatch.sources.tables import stored
 
 TRIP_GAP_S = 300
 CADENCE_S = 30
 # Largest gap listed as a missed report; longer silences separate trips.
 MAX_LISTED_GAP_S = 300
 STOP_MIN_REPORTS = 4
+STOPPER_ROWS_A_TASK = 1_000_000
+MAX_BROADCAST_VEHICLES = 1_000_000
 PLAUSIBLE_DIFF_MPH = 20
 
 
@@ -116,25 +119,28 @@ def stopped_vehicle_runs(reports: DataFrame, min_reports: int = STOP_MIN_REPORTS
     start of its last run: a run that goes on over the hour is put together
     from these.  No task orders more than one hour of a vehicle.
     """
-    attrs = F.min(F.struct("xway", "seg", "dir")).alias("a")
-    rows = reports.groupBy("vid", "time", "pos").agg(attrs)
-    # A run of ``min_reports`` needs that many distinct times at one position:
-    # only those vehicles are followed, with all of their positions (any other
-    # position breaks a run).
+    # A run of ``min_reports`` needs that many reports at one position: only those
+    # vehicles are followed, with all of their positions (any other position breaks a
+    # run).  They are few, so the moving traffic is left where it is read.
     stoppers = (
-        rows.groupBy("vid", "pos")
+        dealt(reports.select("vid", "pos"), ["vid", "pos"], reports.count(), STOPPER_ROWS_A_TASK)
+        .groupBy("vid", "pos")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= F.lit(min_reports))
         .select("vid")
         .distinct()
     )
-    rows = rows.join(stoppers, "vid", "left_semi")
+    stoppers = stored(stoppers, "stopping-vehicles")
+    if stoppers.count() <= MAX_BROADCAST_VEHICLES:
+        stoppers = F.broadcast(stoppers)
+    attrs = F.min(F.struct("xway", "seg", "dir")).alias("a")
+    rows = reports.join(stoppers, "vid", "left_semi").groupBy("vid", "time", "pos").agg(attrs)
     row = F.struct("pos", F.col("a.xway").alias("xway"), F.col("a.seg").alias("seg"),
                    F.col("a.dir").alias("dir"))
     per_second = rows.groupBy("vid", "time").agg(
         F.min(row).alias("lo"), F.max(row).alias("hi"), F.count(F.lit(1)).alias("k")
     )
-    per_second = per_second.withColumn("hour", hour_of("time"))
+    per_second = stored(per_second.withColumn("hour", hour_of("time")), "stopping-seconds")
     w = Window.partitionBy("vid", "hour").orderBy("time")
     hours = Window.partitionBy("vid").orderBy("hour")
 

@@ -151,3 +151,13 @@ def test_more_reports_are_dealt_to_more_tasks(spark):
     from roadwatch.functions.chunks import dealt
 
     assert [dealt(spark.range(n), ["id"], n, 100).rdd.getNumPartitions() for n in (0, 100, 1001)] == [1, 1, 11]
+
+
+def test_moving_traffic_is_not_ordered_to_find_stops(spark):
+    from roadwatch.operators.movement import stopped_vehicle_runs
+
+    moving = [dict(vid=2, time=30 * k, pos=1000 * k) for k in range(9)]
+    found = stopped_vehicle_runs(reports(spark, [dict(vid=1, time=30 * k) for k in range(4)] + moving))
+    assert [(r.vid, r.reports) for r in found.collect()] == [(1, 4)]
+    followed = spark.read.parquet(*found.inputFiles())
+    assert {r.vid for r in followed.collect()} == {1}
