@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from roadwatch.functions.chunks import dealt, with_look_back, with_session_start
 from roadwatch.functions.time import hour_of
 from roadwatch.operators.section import MPS_TO_MPH
-from roadwatch.sources.tables import stored
+from roadwatch.sources.tables import stored, stored_keys
 
 TRIP_GAP_S = 300
 CADENCE_S = 30
@@ -25,7 +25,6 @@ CADENCE_S = 30
 MAX_LISTED_GAP_S = 300
 STOP_MIN_REPORTS = 4
 STOPPER_ROWS_A_TASK = 1_000_000
-MAX_BROADCAST_VEHICLES = 1_000_000
 PLAUSIBLE_DIFF_MPH = 20
 
 
@@ -130,9 +129,7 @@ def stopped_vehicle_runs(reports: DataFrame, min_reports: int = STOP_MIN_REPORTS
         .select("vid")
         .distinct()
     )
-    stoppers = stored(stoppers, "stopping-vehicles")
-    if stoppers.count() <= MAX_BROADCAST_VEHICLES:
-        stoppers = F.broadcast(stoppers)
+    stoppers = stored_keys(stoppers, "stopping-vehicles")
     attrs = F.min(F.struct("xway", "seg", "dir")).alias("a")
     rows = reports.join(stoppers, "vid", "left_semi").groupBy("vid", "time", "pos").agg(attrs)
     row = F.struct("pos", F.col("a.xway").alias("xway"), F.col("a.seg").alias("seg"),

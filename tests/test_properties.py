@@ -161,3 +161,10 @@ def test_moving_traffic_is_not_ordered_to_find_stops(spark):
     assert [(r.vid, r.reports) for r in found.collect()] == [(1, 4)]
     followed = spark.read.parquet(*found.inputFiles())
     assert {r.vid for r in followed.collect()} == {1}
+
+
+def test_accidents_drop_moving_traffic_where_it_is_read(spark, capsys):
+    import re
+
+    acc.accidents(reports(spark, [dict(time=t) for t in (0, 30, 60, 90)])).explain()
+    assert re.search("BroadcastHashJoin.*LeftSemi", capsys.readouterr().out)
