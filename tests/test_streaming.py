@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+from roadwatch.schema import REPORT_LINE_SCHEMA
 from roadwatch.session import new_work_folder
 from roadwatch.sources import paths, sinks
 from roadwatch.streaming import detectors as sd
@@ -174,3 +175,22 @@ def test_vehicles_are_followed_in_few_groups(spark):
     followed = json.loads(state.get[0])
     assert sorted(followed) == list("01234") and all(len(s) == 1 and s[0]["last"] == 120 for s in followed.values())
     assert GROUPS < 1000
+
+
+def test_lines_are_validated_in_one_pass_across_a_restart(spark):
+    # Made-up report lines, one of them damaged in each file.
+    files = [["0,10,95,0,1,0,10,53000", "no report"], ["30,10,0,0,1,0,10,53000,", "30, 10,0,0,1,0,10,53000"]]
+    source, out = new_work_folder(spark, "test-lines"), new_work_folder(spark, "test-validated")
+    ck = new_work_folder(spark, "test-validated-ck")
+    paths.make_dirs(spark, source)
+    for i, lines in enumerate(files):
+        rows = [(10 * i + k, f"file-{i}", k, line) for k, line in enumerate(lines)]
+        spark.createDataFrame(rows, REPORT_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        query = sd.start_line_validation(sd.read_line_stream(spark, source), out, ck)
+        query.awaitTermination()
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 1
+    got = sorted(tuple(r) for r in sd.read_validated(spark, out, "reports").collect())
+    assert got == [(0, "file-0", 0, 10, 95, 0, 1, 0, 10, 53000), (10, "file-1", 30, 10, 0, 0, 1, 0, 10, 53000)]
+    got = sorted(tuple(r) for r in sd.read_validated(spark, out, "rejects").collect())
+    assert got == [(1, "file-0", 1, "no report", "invalid record"),
+                   (11, "file-1", 1, "30, 10,0,0,1,0,10,53000", "invalid field")]
