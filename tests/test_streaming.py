@@ -194,3 +194,11 @@ def test_lines_are_validated_in_one_pass_across_a_restart(spark):
     got = sorted(tuple(r) for r in sd.read_validated(spark, out, "rejects").collect())
     assert got == [(1, "file-0", 1, "no report", "invalid record"),
                    (11, "file-1", 1, "30, 10,0,0,1,0,10,53000", "invalid field")]
+
+
+def test_many_vehicles_cost_few_calls_a_batch(spark):
+    source, out = new_work_folder(spark, "test-groups"), new_work_folder(spark, "test-groups-out")
+    reports(spark, [tick(30, vid=v) for v in range(400)]).coalesce(1).write.parquet(source)
+    query = revisions.start_revised_fines(sd.read_report_stream(spark, source), out, new_work_folder(spark, "test-groups-ck"))
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 16
