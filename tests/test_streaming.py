@@ -202,3 +202,20 @@ def test_many_vehicles_cost_few_calls_a_batch(spark):
     query = revisions.start_revised_fines(sd.read_report_stream(spark, source), out, new_work_folder(spark, "test-groups-ck"))
     query.awaitTermination()
     assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 16
+
+
+def test_open_windows_share_the_reports_they_hold(spark):
+    """A report late for some of its windows still counts in the others, and none is stored per window."""
+    source, out = new_work_folder(spark, "test-open"), new_work_folder(spark, "test-open-out")
+    ck = new_work_folder(spark, "test-open-ck")
+    crowd = [tick(31, vid=v) for v in range(1000, 1400)]
+    held = 0
+    for rows in (crowd + stopped(30, 60, 90), [tick(125)], stopped(100), [tick(5000)], [tick(5001)]):
+        reports(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        query = sd.start_accidents(sd.read_report_stream(spark, source), out, ck)
+        query.awaitTermination()
+        held = max([held, *[p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress]])
+    # The window that ends at second 120 has closed; the one from 30 to 150 takes the fourth report.
+    got = [(r.time1, r.time2, r.vid) for r in sinks.read_report_csv(spark, out, "accidents").collect()]
+    assert got == [(30, 100, 10)]
+    assert held <= 16
