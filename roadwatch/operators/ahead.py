@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.functions.time import floor_div
+from roadwatch.functions.chunks import dealt
+from roadwatch.functions.time import floor_div, hour_of
 from roadwatch.operators.movement import STOPPED_VEHICLE_RUNS_SQL, stopped_vehicle_runs
-from roadwatch.sources.tables import stored
+from roadwatch.sources.tables import stored, stored_keys
 
 REACH = 26_400  # five segments
 SPANS_S = (1, 60, 3600)
-_ROAD = ["xway", "dir", "span", "part", "stretch"]
+_TASK = ["xway", "dir", "stretch", "hour"]  # what one task sees of a road
 
 
 def _parts(low: str, high: str, span: int) -> Column:
@@ -58,20 +59,24 @@ def stopped_vehicle_ahead(reports: DataFrame, reach: int = REACH) -> DataFrame:
     stop = F.struct((-F.col("behind")).alias("place"), F.col("vid").alias("stopped_vid"),
                     F.col("start_time").alias("stopped_since"), F.col("pos").alias("stopped_pos"))
     stops = with_time_parts(stopped_vehicle_runs(reports).withColumn("behind", behind), "start_time", "end_time")
-    stops = stops.withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
-    stops = stored(stops.select(*_ROAD, "behind", stop.alias("stop")), "stops")
+    stops = stops.withColumns({"stretch": F.explode(F.array(stretch, stretch + 1)),
+                               "hour": hour_of(F.col("part") * F.col("span"))})
+    stops = stored(stops.select(*_TASK, "span", "part", "behind", stop.alias("stop")), "stops")
 
+    looking = reports.select("vid", "time", "xway", "dir", "pos", behind.alias("behind"), hour_of("time").alias("hour"))
+    looking = looking.withColumn("stretch", stretch).join(
+        stored_keys(stops.select(*_TASK).distinct(), "stopped-hours"), _TASK, "left_semi")
+
+    # A report moves once.  It is repeated for its hour, minute and second where it has arrived.
+    seen = dealt(looking.unionByName(stops, allowMissingColumns=True), _TASK, reports.count())
     spans = F.array(*[F.struct(F.lit(s).alias("span"), floor_div("time", s).alias("part")) for s in SPANS_S])
-    looking = reports.select("vid", "time", "xway", "dir", "pos", behind.alias("behind"), F.explode(spans).alias("at"))
-    looking = looking.select("*", "at.*", stretch.alias("stretch")).drop("at")
-    looking = looking.join(stops.select(*_ROAD).distinct(), _ROAD, "left_semi")
-
-    passed = Window.partitionBy(*_ROAD).orderBy("behind").rangeBetween(Window.unboundedPreceding, -1)
-    seen = looking.unionByName(stops, allowMissingColumns=True).withColumn("nearest", F.min("stop").over(passed))
-    distance = (F.col("behind") + F.col("nearest.place")).alias("distance")
-    seen = seen.where("stop is null and nearest is not null").select("vid", "time", "xway", "dir", "pos", distance, "nearest")
+    at = F.when(F.col("stop").isNull(), spans).otherwise(F.array(F.struct("span", "part")))
+    seen = seen.withColumn("at", F.explode(at)).drop("span", "part").select("*", "at.*").drop("at")
+    passed = Window.partitionBy(*_TASK, "span", "part").orderBy("behind").rangeBetween(Window.unboundedPreceding, -1)
+    seen = seen.withColumn("nearest", F.min("stop").over(passed)).where("stop is null and nearest is not null")
+    seen = seen.withColumn("distance", F.col("behind") + F.col("nearest.place")).where(F.col("distance") <= reach)
     best = F.min(F.struct("distance", "nearest.stopped_vid", "nearest.stopped_since", "nearest.stopped_pos")).alias("best")
-    found = seen.where(F.col("distance") <= reach).groupBy("vid", "time", "xway", "dir", "pos").agg(best)
+    found = seen.groupBy(*_TASK, "vid", "time", "pos").agg(best)
     return found.select("vid", "time", "xway", "dir", "pos", "best.stopped_vid", "best.stopped_pos",
                         "best.stopped_since", "best.distance")
 
