@@ -219,3 +219,26 @@ def test_open_windows_share_the_reports_they_hold(spark):
     got = [(r.time1, r.time2, r.vid) for r in sinks.read_report_csv(spark, out, "accidents").collect()]
     assert got == [(30, 100, 10)]
     assert held <= 16
+
+
+def test_report_folder_ends_without_empty_batches(spark):
+    # Made-up report lines: four reports at one position.
+    source, out = new_work_folder(spark, "test-end"), new_work_folder(spark, "test-end-out")
+    paths.make_dirs(spark, source)
+    name = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        queries = folder.follow_report_folder(spark, source, out, new_work_folder(spark, "test-end-ck"))
+    finally:
+        spark.conf.set(name, before)
+    lines = [(f"{t},10,0,0,1,0,10,53000",) for t in (0, 30, 60, 90)]
+    spark.createDataFrame(lines, "line string").coalesce(1).write.text(f"{source}/0")
+    folder.catch_up(queries)
+    for step in (0, 1):
+        folder.end_report_folder(spark, source, step)
+        folder.catch_up(queries)
+    for query in queries:
+        query.stop()
+    assert [r.time1 for r in sinks.read_report_csv(spark, out, "accidents").collect()] == [0]
+    assert folder.read_output(spark, out, "reports").count() == 4
